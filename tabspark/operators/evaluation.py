@@ -401,14 +401,17 @@ def prediction_table(df: DataFrame, group_cols=(), label: str = "y_true", score:
     """Every row with its predicted labels at 0.5 and at its group's F1-optimal threshold."""
     g = list(group_cols)
     if thresholds is None:
-        thresholds = f1_thresholds(df, g, label, score)
-    joined = null_safe_join(df, thresholds.withColumnRenamed("threshold", "__t"), g, "left")
+        thresholds = f1_thresholds(scored_rows(df, label, score), g, label, score)
+    thresholds = thresholds.withColumnRenamed("threshold", "__t")
+    if not g:
+        df, thresholds, g = df.withColumn(_ONE, F.lit(1)), thresholds.withColumn(_ONE, F.lit(1)), [_ONE]
+    joined = null_safe_join(df, thresholds, g, "left")
     return joined.select(
         *keep, *[c for c in df.columns if c not in keep],
         predicted(score, DEFAULT_THRESHOLD).alias("y_pred_default"),
         F.when(F.col(score).isNotNull() & F.col("__t").isNotNull(),
                (F.col(score) >= F.col("__t")).cast("int")).alias("y_pred_optimal"),
-    )
+    ).drop(_ONE)
 
 
 def evaluation_summary(df: DataFrame, group_cols=(), label: str = "y_true", score: str = "y_pred_proba",

@@ -156,6 +156,11 @@ def split(df: DataFrame, label: str | None = "target", test_share: float = 0.2,
     split_sizes(1, test_share, validation_share)  # validates the shares
     label = label if stratify else None
     hashed = _hash_cols(df, seed, "split").withColumn("__s", _stratum(df, label))
+    # The assignment reads the hashed rows three times (bucket counts, plain
+    # rows, cut buckets). A reliable checkpoint in the shared checkpoint folder
+    # computes the upstream plan and the hashes once and keeps the optimizer
+    # from inlining the hash into every branch's filters.
+    hashed = hashed.checkpoint(eager=True)
     counts = _bucket_counts(hashed)
     per_stratum = {s: sum(b.values()) for s, b in counts.items()}
     n = sum(per_stratum.values())
