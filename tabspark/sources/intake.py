@@ -129,9 +129,19 @@ def parse_files(files: DataFrame, schema: T.StructType = FILE_SCHEMA) -> DataFra
         "__header", "rows")
 
 
+def parsed_files(files: DataFrame, schema: T.StructType = FILE_SCHEMA) -> DataFrame:
+    """``parse_files`` materialised once with a reliable checkpoint.
+
+    The per-file arrays feed several checks and the row explode; without a
+    materialisation the optimizer inlines the field split into every use and
+    the regular-expression split runs once per reference.
+    """
+    return parse_files(files, schema).checkpoint(eager=True)
+
+
 def file_status(files: DataFrame) -> DataFrame:
     """(file_id, file_name, status, n_rows, n_null_fields) for every delivered file."""
-    return parse_files(files).select("file_id", "file_name", "status", "n_rows", "n_null_fields")
+    return parsed_files(files).select("file_id", "file_name", "status", "n_rows", "n_null_fields")
 
 
 def _rows_of(parsed: DataFrame, schema: T.StructType) -> DataFrame:
@@ -149,7 +159,7 @@ def scan_files(files: DataFrame, schema: T.StructType = FILE_SCHEMA) -> DataFram
 
     No label or date checks; the date stays text.
     """
-    parsed = parse_files(files, schema).where(F.col("status").isin(*READABLE))
+    parsed = parsed_files(files, schema).where(F.col("status").isin(*READABLE))
     return _rows_of(parsed, schema)
 
 
@@ -158,7 +168,7 @@ def load_files(files: DataFrame, schema: T.StructType = FILE_SCHEMA) -> tuple[Da
 
     A file is accepted whole or rejected whole; rejected files keep their reason.
     """
-    parsed = parse_files(files, schema)
+    parsed = parsed_files(files, schema)
     accepted = _rows_of(parsed.where(F.col("status") == "ok"), schema)
     accepted = accepted.withColumn(DATE, parse_date(F.col(DATE)))
     status = parsed.select("file_id", "file_name", "received_at", "status", "n_rows", "n_null_fields")
