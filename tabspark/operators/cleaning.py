@@ -24,14 +24,30 @@ def max_date_predicate(date_col: str = ROLES.date, bound: str = SETTINGS.max_dat
     return F.coalesce(parse_datetime(F.col(date_col)) <= _bound_timestamp(bound), F.lit(False))
 
 
+def _not_nan(c: Column) -> Column:
+    return ~F.isnan(c)
+
+
+def _bound(x: float) -> Column:
+    """A whole-number bound stays integral so integer columns compare without a cast."""
+    return F.lit(int(x)) if float(x).is_integer() else F.lit(float(x))
+
+
 def min_amount_predicate(col: str = "disbursement", bound: float = SETTINGS.min_disbursement) -> Column:
-    """value > bound, strictly; null and NaN fail."""
-    return F.coalesce(nan_to_null(F.col(col).cast("double")) > F.lit(float(bound)), F.lit(False))
+    """value > bound, strictly; null and NaN fail.
+
+    Written as a plain comparison on the column so the scan can skip row
+    groups by their statistics; NaN sorts above every number in Spark, so it
+    is excluded by a separate term.
+    """
+    c = F.col(col)
+    return F.coalesce((c > _bound(bound)) & _not_nan(c.cast("double")), F.lit(False))
 
 
 def min_age_predicate(col: str = "age", bound: float = SETTINGS.min_age) -> Column:
     """value >= bound; null (and NaN) fail."""
-    return F.coalesce(nan_to_null(F.col(col).cast("double")) >= F.lit(float(bound)), F.lit(False))
+    c = F.col(col)
+    return F.coalesce((c >= _bound(bound)) & _not_nan(c.cast("double")), F.lit(False))
 
 
 def filter_max_date(df: DataFrame, bound: str = SETTINGS.max_date, date_col: str = ROLES.date) -> DataFrame:
@@ -40,11 +56,13 @@ def filter_max_date(df: DataFrame, bound: str = SETTINGS.max_date, date_col: str
 
 def filter_min_amount(df: DataFrame, bound: float = SETTINGS.min_disbursement,
                       col: str = "disbursement") -> DataFrame:
-    return df.where(min_amount_predicate(col, bound))
+    c = F.col(col)
+    return df.where((c > _bound(bound)) & _not_nan(c.cast("double")))
 
 
 def filter_min_age(df: DataFrame, bound: float = SETTINGS.min_age, col: str = "age") -> DataFrame:
-    return df.where(min_age_predicate(col, bound))
+    c = F.col(col)
+    return df.where((c >= _bound(bound)) & _not_nan(c.cast("double")))
 
 
 def funnel_steps(df: DataFrame, max_date: str = SETTINGS.max_date,
