@@ -1,4 +1,4 @@
-"""Delivered CSV files stored one file per row: parse, judge and type them in Spark.
+"""Delivered CSV files stored one file per row: parse, check and type them in Spark.
 
 The intake table holds each delivered file whole in a ``content`` column. A
 file is split into lines and fields with built-in array functions inside the
@@ -134,7 +134,7 @@ def parsed_files(files: DataFrame, schema: T.StructType = FILE_SCHEMA) -> DataFr
 
     The per-file arrays feed several checks and the row explode; without a
     materialisation the optimizer inlines the field split into every use and
-    the regular-expression split runs once per reference.
+    the regular-expression split runs once per use.
     """
     return parse_files(files, schema).checkpoint(eager=True)
 

@@ -56,7 +56,7 @@ def read_output(spark: SparkSession, out: str, name: str, schema: T.StructType |
 
 def intake_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str, table: str = "intake_files",
                   max_files: int | None = None, available_now: bool = True):
-    """Judge and parse delivered files as they arrive; accepted rows to ``raw``, rejected files to ``quarantine``."""
+    """Check and parse delivered files as they arrive; accepted rows to ``raw``, rejected files to ``quarantine``."""
     schema = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("file_name", T.StringType()),
                            T.StructField("received_at", T.TimestampNTZType()),
                            T.StructField("content", T.StringType())])
@@ -95,11 +95,11 @@ def latest_metrics_stream(spark: SparkSession, source_dir: str, out: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         points = run_ops.finite_points(batch)
         store_path = f"{out}/points"
+        fresh = points
         if path_exists(spark, store_path):
-            earlier = spark.read.parquet(store_path).where(F.col("batch") != batch_id).drop("batch")
-            fresh = points.join(earlier.select(*run_ops.POINT_COLUMNS), run_ops.POINT_COLUMNS, "left_anti")
-        else:
-            earlier, fresh = None, points
+            # Points stored by earlier batches; a replayed batch ignores its own earlier output.
+            stored = spark.read.parquet(store_path).where(F.col("batch") != batch_id)
+            fresh = points.join(stored.select(*run_ops.POINT_COLUMNS), run_ops.POINT_COLUMNS, "left_anti")
         _write_batch(fresh, out, "points", batch_id)
         touched = fresh.select("run_id", "name").distinct()
         all_points = spark.read.parquet(store_path).where(F.col("batch") <= batch_id).drop("batch")
