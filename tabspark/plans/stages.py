@@ -28,6 +28,7 @@ from ..roles import ROLES, SETTINGS, Settings
 from ..session import is_local, local_path, path_exists, work_dir
 from ..sources import intake
 from ..sources.tables import read_table, table_path, write_splits, write_table
+from ..sources.tracker import Tracker
 
 DONE = "_STAGE_DONE"
 
@@ -42,6 +43,11 @@ class StageStore:
     def path(self, stage: str, fp: str) -> str:
         return f"{self.root}/{stage}/{fp}"
 
+    @property
+    def tracker(self) -> Tracker:
+        """Run tables shared by every stage that trains or evaluates."""
+        return Tracker(self.spark, f"{self.root}/tracking")
+
     def is_done(self, stage: str, fp: str) -> bool:
         return path_exists(self.spark, f"{self.path(stage, fp)}/{DONE}")
 
@@ -313,6 +319,7 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
         params = {"best_round": res.best_round, "n_trees": res.best_round + 1, **conf}
         spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").json(
             f"{out}/best_params")
+        _log_training(store.tracker, settings, fp, state.features, metrics, f"{out}/curve", res.best_round)
         for df in (train, val, train_vec, val_vec):
             df.unpersist()
         return {"best_round": res.best_round}
@@ -321,6 +328,53 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
     return out
 
 
+def _log_training(tracker: Tracker, settings: Settings, fp: str, features: list[str], metrics: DataFrame,
+                  curve_path: str, best_round: int) -> None:
+    """One tracked run: settings as dotted-key parameters, train and validation metrics, the loss curve."""
+    run_id = tracker.start_run(settings.experiment, "train", tags={"stage": "train", "fingerprint": fp})
+    try:
+        tracker.log_params(run_id, {
+            "model": {"type": "gbt", "hyperparameters": {"gbt": {
+                "iterations": settings.max_rounds, "learning_rate": settings.learning_rate,
+                "max_depth": settings.max_depth, "early_stopping_rounds": settings.patience}}},
+            "features": {"categorical_encoding": {"method": settings.encoding},
+                         "numerical_scaling": {"method": settings.scaling},
+                         "feature_selection": {"top_k": settings.top_k, "method": settings.selection_method}},
+            "training": {"enable_cross_validation": settings.cv_enabled, "seed": settings.seed},
+            "n_features": len(features)})
+        for row in metrics.collect():
+            prefix = "train" if row["split"] == "train" else "val"
+            tracker.log_metrics(run_id, {f"{prefix}_{k}": row[k] for k in
+                                         ("accuracy", "precision", "recall", "f1", "auc")})
+        tracker.log_metrics(run_id, {"best_round": best_round})
+        curve = tracker.spark.read.parquet(curve_path).selectExpr(
+            "round", "stack(2, 'train_logloss', train_logloss, 'val_logloss', val_logloss) as (name, value)")
+        tracker.log_metric_table(run_id, curve, "name", "value", "round")
+        tracker.end_run(run_id, "FINISHED")
+    except Exception:
+        tracker.end_run(run_id, "FAILED")
+        raise
+
+
+def _log_evaluation(tracker: Tracker, settings: Settings, fp: str, summary: DataFrame) -> None:
+    """One tracked run with the test metrics at the default and the optimal threshold."""
+    run_id = tracker.start_run(settings.experiment, "evaluate", tags={"stage": "evaluate", "fingerprint": fp})
+    try:
+        for row in summary.collect():
+            prefix = "test" if row["threshold_kind"] == "default" else "test_optimal"
+            values = {f"{prefix}_{k}": row[k] for k in ("accuracy", "precision", "recall", "f1", "specificity",
+                                                          "balanced_accuracy")}
+            if prefix == "test":
+                values.update({"test_auc": row["auc"], "test_log_loss": row["log_loss"]})
+            else:
+                values["optimal_threshold"] = row["threshold"]
+            tracker.log_metrics(run_id, values)
+        tracker.end_run(run_id, "FINISHED")
+    except Exception:
+        tracker.end_run(run_id, "FAILED")
+        raise
+
+
 def load_model(spark: SparkSession, train_out: str) -> tuple[PipelineModel, GBTClassificationModel]:
     return PipelineModel.load(f"{train_out}/prep"), GBTClassificationModel.load(f"{train_out}/model")
 
@@ -354,6 +408,7 @@ def evaluate_stage(spark: SparkSession, feat_out: str, train_out: str, store: St
         scored.write.mode("overwrite").parquet(f"{out}/scores")
         scored = spark.read.parquet(f"{out}/scores")
         ev.evaluation_summary(scored).coalesce(1).write.mode("overwrite").json(f"{out}/test_metrics")
+        _log_evaluation(store.tracker, settings, fp, spark.read.json(f"{out}/test_metrics"))
         table = ev.prediction_table(scored)
         write_table(table, f"{out}/predictions.csv", "csv")
         ev.confusion_matrix(scored, threshold=settings.default_threshold).write.mode("overwrite").parquet(
