@@ -134,39 +134,44 @@ def score_label_counts(df: DataFrame, group_cols=(), label: str = "y_true",
     )
 
 
+def score_bucket(score: Column, n_buckets: int = SCORE_BUCKETS) -> Column:
+    """A monotone bucket of a score: equal-width buckets over [0, 1), one bucket below and one above.
+
+    Probabilities spread over ``n_buckets`` buckets; scores outside [0, 1] stay
+    correct but share the two edge buckets.
+    """
+    return (F.when(score < 0, F.lit(-1))
+            .when(score >= 1, F.lit(n_buckets))
+            .otherwise(F.floor(score * n_buckets).cast("int")))
+
+
 def with_lower_counts(counts: DataFrame, group_cols=(), n_buckets: int = SCORE_BUCKETS) -> DataFrame:
     """Add pos_lt, neg_lt (counts with a strictly lower score) and the group totals n_pos, n_neg.
 
     ``counts`` holds one row per (group, distinct score) with ``pos`` and ``neg``.
-    Scores are cut into equal-width buckets per group; a running sum inside
-    each (group, bucket) plus the prefix sum of the bucket totals gives the
-    exact count below every score without a window over a whole group.
+    A running sum inside each (group, score bucket) plus the prefix sum of the
+    bucket totals gives the exact count below every score, so no window ever
+    spans a whole group. The bucket is a fixed function of the score, so the
+    counts are read once for the local sums and once for the small bucket table.
     """
     counts, g, added = _group_cols(counts, group_cols)
-    stats = counts.groupBy(*g).agg(
-        F.min("score").alias("__lo"), F.max("score").alias("__hi"),
-        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-    )
-    c = null_safe_join(counts, stats, g)
-    bucket = F.coalesce(
-        F.when(F.col("__hi") > F.col("__lo"),
-               F.width_bucket(F.col("score"), F.col("__lo"), F.col("__hi"), F.lit(n_buckets))),
-        F.lit(0),
-    )
-    c = c.withColumn("__bucket", bucket.cast("int"))
+    c = counts.withColumn("__bucket", score_bucket(F.col("score"), n_buckets))
     w_local = (Window.partitionBy(*g, "__bucket").orderBy("score")
                .rowsBetween(Window.unboundedPreceding, -1))
-    c = (c.withColumn("__pos_loc", F.coalesce(F.sum("pos").over(w_local), F.lit(0)))
-          .withColumn("__neg_loc", F.coalesce(F.sum("neg").over(w_local), F.lit(0))))
+    local = (c.withColumn("__pos_loc", F.coalesce(F.sum("pos").over(w_local), F.lit(0)))
+              .withColumn("__neg_loc", F.coalesce(F.sum("neg").over(w_local), F.lit(0))))
     totals = c.groupBy(*g, "__bucket").agg(F.sum("pos").alias("__bpos"), F.sum("neg").alias("__bneg"))
     w_bucket = Window.partitionBy(*g).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_group = Window.partitionBy(*g)
     offsets = totals.select(
         *g, "__bucket",
         F.coalesce(F.sum("__bpos").over(w_bucket), F.lit(0)).alias("__pos_off"),
         F.coalesce(F.sum("__bneg").over(w_bucket), F.lit(0)).alias("__neg_off"),
+        F.sum("__bpos").over(w_group).alias("n_pos"),
+        F.sum("__bneg").over(w_group).alias("n_neg"),
     )
-    c = null_safe_join(c, offsets, g + ["__bucket"])
-    out = c.select(
+    joined = null_safe_join(local, offsets, g + ["__bucket"])
+    out = joined.select(
         *g, "score", "pos", "neg",
         (F.col("__pos_off") + F.col("__pos_loc")).cast("long").alias("pos_lt"),
         (F.col("__neg_off") + F.col("__neg_loc")).cast("long").alias("neg_lt"),
@@ -204,10 +209,10 @@ def roc_auc_binned(df: DataFrame, group_cols=(), label: str = "y_true", score: s
     rows = scored_rows(df, label, score)
     b = F.least(F.greatest(F.floor(clip(F.col(score).cast("double"), 0.0, 1.0) * n_bins), F.lit(0)),
                 F.lit(n_bins - 1))
-    binned = rows.withColumn("__bin", b.cast("double"))
+    binned = rows.withColumn("__bin", b.cast("double") / n_bins)
     counts = binned.groupBy(*list(group_cols), F.col("__bin").alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    return auc_from_counts(with_lower_counts(counts, group_cols, n_buckets=1), group_cols)
+    return auc_from_counts(with_lower_counts(counts, group_cols), group_cols)
 
 
 def roc_curve(df: DataFrame, group_cols=(), label: str = "y_true", score: str = "y_pred_proba") -> DataFrame:
