@@ -208,3 +208,12 @@ SELECT (SELECT count(*) FROM e)::BIGINT AS n_rows, (SELECT count(*) FILTER (WHER
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (neg_lt + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
 FROM k
 """
+
+# Default rate per arrival month and 50-point credit-score band, all rows.
+BAND_RATE_BY_MONTH_SQL = """
+SELECT date_trunc('month', received_at)::DATE AS month,
+       floor(CASE WHEN isnan(credit_score) THEN NULL ELSE credit_score END / 50)::BIGINT AS band,
+       count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE target = 1)::BIGINT AS n_pos,
+       (count(*) FILTER (WHERE target = 1))::DOUBLE / count(*) AS default_rate
+FROM applications GROUP BY ALL
+"""
