@@ -93,15 +93,33 @@ def fit_frequency(df: DataFrame, features: list[str], cutoff: float = 0.995) ->
     a value is frequent while the running share of rows, taken one value at a
     time, stays <= cutoff, and encodes to its count. The rest encode to the
     mean count of the rare values (0 if none), which is also the fallback.
+
+    The running share is computed without ordering a whole vocabulary: values
+    are grouped by their count, and the rows of all groups with a larger count
+    come from a prefix sum over the (feature, count) table, which has at most
+    about sqrt(2 x rows) entries per feature. Every group lies wholly before or
+    after the cutoff except at most one per feature; only that group's values
+    are ranked by value.
     """
     counts = _long(df, features).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
         F.count(F.lit(1)).alias("n"))
-    # One window per feature over its vocabulary (distinct values, not rows).
-    w = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("value")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("__cum", F.sum("n").over(w)).withColumn(
-        "__tot", F.sum("n").over(Window.partitionBy("feature")))
-    ranked = ranked.withColumn("__frequent", (F.col("__cum") / F.col("__tot")) <= F.lit(float(cutoff)))
+    by_count = counts.groupBy("feature", "n").agg(F.count(F.lit(1)).alias("__k"))
+    w_desc = Window.partitionBy("feature").orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    groups = by_count.select(
+        "feature", "n", "__k",
+        F.coalesce(F.sum(F.col("n") * F.col("__k")).over(w_desc), F.lit(0)).alias("__before"),
+        F.sum(F.col("n") * F.col("__k")).over(Window.partitionBy("feature")).alias("__tot"))
+    cut = F.lit(float(cutoff))
+    first_ok = ((F.col("__before") + F.col("n")) / F.col("__tot")) <= cut
+    last_ok = ((F.col("__before") + F.col("n") * F.col("__k")) / F.col("__tot")) <= cut
+    groups = groups.withColumn("__state", F.when(last_ok, "all").when(~first_ok, "none").otherwise("some"))
+    valued = counts.join(groups, ["feature", "n"])
+    decided = valued.where(F.col("__state") != "some").withColumn("__frequent", F.col("__state") == "all")
+    w_val = Window.partitionBy("feature").orderBy("value")
+    edge = valued.where(F.col("__state") == "some").withColumn("__r", F.row_number().over(w_val))
+    edge = edge.withColumn(
+        "__frequent", ((F.col("__before") + F.col("n") * F.col("__r")) / F.col("__tot")) <= cut).drop("__r")
+    ranked = decided.unionByName(edge)
     rare = ranked.groupBy("feature").agg(
         F.coalesce(F.avg(F.when(~F.col("__frequent"), F.col("n"))), F.lit(0.0)).alias("__rare_mean"))
     spark = df.sparkSession
