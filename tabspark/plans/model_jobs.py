@@ -14,7 +14,7 @@ from ..operators import evaluation as ev
 from ..operators import selection, splitting, training
 from ..roles import ROLES, SETTINGS
 from ..sources import intake
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_table
 from . import stages as st
 
 APPLICATION_ORDER = ["app_id", "abs_customer", "the_date", "age", "disbursement", "income", "credit_score",
@@ -74,8 +74,6 @@ def model_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feat = _feat(spark, tables_dir)
     state = st.FeatureState.load(spark, f"{feat}/state")
     table = spark.read.parquet(f"{feat}/splits")
-    rows = training.prepare(table, state.features, ROLES.target)
-    rows = rows.withColumn(ROLES.key, F.lit(None).cast("string"))
     prepared = table.select(ROLES.key, "split", *[training.finite_or_null(F.col(f"`{f}`")).alias(f)
                                                   for f in state.features], ROLES.target)
     train = training.prepare(table.where(F.col("split") == "train"), state.features, ROLES.target)
@@ -194,9 +192,6 @@ def reproduce_all_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.test_report(spark, outs["evaluate"])
 
 
-def entry_tables(tables_dir: str) -> str:
-    return table_path(tables_dir, "applications")
-
-
 def test_scores(spark: SparkSession, eval_out: str) -> DataFrame:
+    """Scored test rows written by the evaluation stage."""
     return ev.scored_rows(spark.read.parquet(f"{eval_out}/scores"))

@@ -86,10 +86,11 @@ def latest_metrics_stream(spark: SparkSession, source_dir: str, out: str, checkp
     """Keep each run's latest finite metric values current; late and repeated points included.
 
     Each batch appends its new distinct finite points to a point store (an
-    anti-join against earlier batches keeps each point once), then recomputes
-    the latest value only for the (run, metric) keys the batch touched and
-    writes them as the batch's upsert. ``latest_table`` reads the newest upsert
-    of every key.
+    anti-join against earlier batches keeps each point once) and writes an
+    upsert for the (run, metric) keys it touched: the newest point of the
+    earlier upsert and of the new points (the order is a max, so merging is
+    exact) and the earlier point count plus the new points. ``latest_table``
+    reads the newest upsert of every key.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -101,17 +102,29 @@ def latest_metrics_stream(spark: SparkSession, source_dir: str, out: str, checkp
             stored = spark.read.parquet(store_path).where(F.col("batch") != batch_id)
             fresh = points.join(stored.select(*run_ops.POINT_COLUMNS), run_ops.POINT_COLUMNS, "left_anti")
         _write_batch(fresh, out, "points", batch_id)
-        touched = fresh.select("run_id", "name").distinct()
-        all_points = spark.read.parquet(store_path).where(F.col("batch") <= batch_id).drop("batch")
-        upsert = run_ops.latest_metrics(all_points.join(touched, ["run_id", "name"], "left_semi"))
-        _write_batch(upsert.withColumn("version", F.lit(batch_id)), out, "latest_upserts", batch_id)
+        fresh = spark.read.parquet(f"{store_path}/batch={batch_id}")
+        new = fresh.groupBy("run_id", "name").agg(
+            F.max(F.struct("step", "logged_at", "value")).alias("__l"), F.count(F.lit(1)).alias("__n"))
+        if path_exists(spark, f"{out}/latest_upserts"):
+            prev = latest_table(spark, out, before=batch_id).select(
+                "run_id", "name", F.struct("step", "logged_at", "value").alias("__p"),
+                F.col("n_points").alias("__pn"))
+            new = new.join(prev, ["run_id", "name"], "left").select(
+                "run_id", "name", F.greatest("__l", F.coalesce("__p", "__l")).alias("__l"),
+                (F.col("__n") + F.coalesce(F.col("__pn"), F.lit(0))).alias("__n"))
+        upsert = new.select("run_id", "name", F.col("__l.value").alias("value"), F.col("__l.step").alias("step"),
+                            F.col("__l.logged_at").alias("logged_at"), F.col("__n").cast("long").alias("n_points"),
+                            F.lit(batch_id).alias("version"))
+        _write_batch(upsert, out, "latest_upserts", batch_id)
 
     return _run(_source(spark, source_dir, table, schema, max_files), handle, checkpoint, available_now)
 
 
-def latest_table(spark: SparkSession, out: str) -> DataFrame:
-    """The latest-value table: for each (run, metric) the row of its newest upsert."""
+def latest_table(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The latest-value table: for each (run, metric) the row of its newest upsert (older than ``before``)."""
     ups = read_output(spark, out, "latest_upserts")
+    if before is not None:
+        ups = ups.where(F.col("version") < before)
     newest = ups.groupBy("run_id", "name").agg(F.max("version").alias("version"))
     return ups.join(newest, ["run_id", "name", "version"]).select(
         "run_id", "name", "value", "step", "logged_at", "n_points")
