@@ -21,17 +21,17 @@ def _expected(tables_dir: str):
     status, rows = {}, {}
     for fid, content in files:
         if not content:
-            status[fid] = ("empty", 0)
+            status[fid] = ("empty", 0, 0)
             continue
         lines = re.split(r"\r?\n", content)
         header = next(csv.reader([lines[0]]))
         data = [ln for ln in lines[1:] if ln != ""]
         if not data:
-            status[fid] = ("no_rows", 0)
+            status[fid] = ("no_rows", 0, 0)
             continue
         recs = [next(csv.reader([ln])) for ln in data]
         if any(len(r) > len(header) for r in recs):
-            status[fid] = ("parse_error", len(data))
+            status[fid] = ("parse_error", len(data), 0)
             continue
         recs = [[None if (v == "" or v in TOKENS) else v for v in r] + [None] * (len(header) - len(r))
                 for r in recs]
@@ -42,7 +42,7 @@ def _expected(tables_dir: str):
             st = "bad_date"
         else:
             st = "ok"
-        status[fid] = (st, len(data))
+        status[fid] = (st, len(data), sum(v is None for r in recs for v in r))
         rows[fid] = [dict(zip(header, r)) for r in recs]
     return status, rows
 
@@ -64,10 +64,10 @@ def test_status_and_rows(spark, request, which):
     tables = request.getfixturevalue(which)
     want_status, want_rows = _expected(tables)
     files = spark.read.parquet(f"{tables}/intake_files.parquet")
-    got = {r.file_id: (r.status, r.n_rows) for r in intake.file_status(files).collect()}
+    got = {r.file_id: (r.status, r.n_rows, r.n_null_fields) for r in intake.file_status(files).collect()}
     assert got == want_status
     scanned = intake.scan_files(files).collect()
-    readable = {f for f, (s, _) in want_status.items() if s in intake.READABLE}
+    readable = {f for f, (s, _, _) in want_status.items() if s in intake.READABLE}
     assert {r.file_id for r in scanned} == readable
     by_key = {(r.file_id, r.line_no): r for r in scanned}
     for fid in readable:
