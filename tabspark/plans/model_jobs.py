@@ -162,7 +162,7 @@ def cross_validate_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(f"{feat}/splits").where(F.col("split") == "train")
     folds = splitting.kfold(table, ROLES.target, SETTINGS.cv_folds, SETTINGS.seed, True)
     res = training.cross_validate(spark, table, state.features, ROLES.target, folds, st._boost(SETTINGS),
-                                  SETTINGS.cv_folds)
+                                  SETTINGS.cv_folds, parallelism=SETTINGS.cv_folds)
     df = spark.createDataFrame(res, "fold int, n_rows bigint, auc double")
     stats = df.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc")).withColumn("__one", F.lit(1))
     return (df.withColumn("__one", F.lit(1)).join(F.broadcast(stats), "__one")
