@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ..session import path_exists
 
 LOOKUP_SCHEMA = "feature string, value string, n bigint, encoded double"
+# Largest vocabulary broadcast to every task (values plus a double each: a few tens of MB).
+BROADCAST_MAX_VALUES = 1_000_000
 
 
 def _long(df: DataFrame, features: list[str], label: str | None = None) -> DataFrame:
@@ -46,13 +48,26 @@ class EncoderModel:
     def output_columns(self) -> list[str]:
         return [f"{f}{self.suffix}" for f in self.features]
 
+    def vocabulary_sizes(self) -> dict[str, int]:
+        """Number of known values per feature (one small aggregate of the lookup)."""
+        rows = self.table.where(F.col("value").isNotNull()).groupBy("feature").count().collect()
+        return {r["feature"]: r["count"] for r in rows}
+
     def transform(self, df: DataFrame, keep_source: bool = False) -> DataFrame:
-        """Append ``{feature}{suffix}`` for every feature; null and unseen values get the fallback."""
+        """Append ``{feature}{suffix}`` for every feature; null and unseen values get the fallback.
+
+        A feature's lookup is broadcast when its measured vocabulary has at
+        most ``BROADCAST_MAX_VALUES`` entries; a larger one is joined by a
+        shuffle on the value.
+        """
+        sizes = self.vocabulary_sizes()
         out = df
         for f in self.features:
             t = self.table.where(F.col("feature") == f)
             known = t.where(F.col("value").isNotNull()).select(
                 F.col("value").alias(f"__v_{f}"), F.col("encoded").alias(f"__e_{f}"))
+            if sizes.get(f, 0) <= BROADCAST_MAX_VALUES:
+                known = F.broadcast(known)
             fallback = t.where(F.col("value").isNull()).select(F.col("encoded").alias(f"__fb_{f}"))
             out = out.join(known, F.col(f"`{f}`").cast("string") == F.col(f"__v_{f}"), "left")
             out = _attach_scalar(out, fallback)

@@ -55,13 +55,44 @@ def check_duplicate_keys(df: DataFrame, columns: list[str]) -> DataFrame:
     return out.withColumn("severity", F.lit("warning"))
 
 
+# Largest set of repeated row hashes broadcast to the row scan.
+BROADCAST_MAX_KEYS = 2_000_000
+
+
+def _hash_key(df: DataFrame):
+    """A 64-bit hash of the whole row; -0.0 and every NaN are normalised as grouping does."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if is_floating(f.dataType):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
 def check_duplicate_rows(df: DataFrame) -> DataFrame:
-    """(n_rows, n_duplicate_rows, n_repeated_groups): whole-row repeats; null equals null, NaN equals NaN."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("n_rows"),
+    """(n_rows, n_duplicate_rows, n_repeated_groups): whole-row repeats; null equals null, NaN equals NaN.
+
+    Only 8-byte row hashes are shuffled for all rows. A row whose hash occurs
+    once is unique; the rows sharing a hash (true copies or hash collisions)
+    are the only ones grouped by their full values. The repeated hashes reach
+    the row scan as a broadcast when their measured count is small enough,
+    otherwise through a shuffled semi-join.
+    """
+    keyed = df.withColumn("__h", _hash_key(df))
+    per_hash = keyed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+    stats = per_hash.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("n_rows"),
+                         F.count_if(F.col("__n") > 1).alias("n_keys")).first()
+    repeated = per_hash.where(F.col("__n") > 1).select("__h")
+    if stats["n_keys"] <= BROADCAST_MAX_KEYS:
+        repeated = F.broadcast(repeated)
+    candidates = keyed.join(repeated, "__h", "left_semi").drop("__h")
+    groups = candidates.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    out = groups.agg(
         F.coalesce(F.sum("__n") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("n_duplicate_rows"),
         F.count_if(F.col("__n") > 1).alias("n_repeated_groups"))
+    return out.select(F.lit(int(stats["n_rows"])).cast("long").alias("n_rows"), "n_duplicate_rows",
+                      "n_repeated_groups")
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

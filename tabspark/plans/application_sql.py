@@ -217,3 +217,25 @@ SELECT date_trunc('month', received_at)::DATE AS month,
        (count(*) FILTER (WHERE target = 1))::DOUBLE / count(*) AS default_rate
 FROM applications GROUP BY ALL
 """
+
+# Missing shares above 0.95, infinities, repeated rows and repeated keys, with one validity flag.
+QUALITY_REPORT_SQL = _LONG + """,
+miss AS (
+  SELECT 'high_missing' AS kind, column_name, 'warning' AS severity,
+         count(*) FILTER (WHERE value IS NULL)::DOUBLE / count(*) AS value
+  FROM lng GROUP BY column_name HAVING count(*) FILTER (WHERE value IS NULL)::DOUBLE / count(*) > 0.95
+),
+inf AS (""" + CHECK_INFINITE_SQL + """),
+dup AS (""" + CHECK_DUPLICATE_ROWS_SQL + """),
+keys AS (""" + CHECK_DUPLICATE_KEYS_SQL + """),
+f AS (
+  SELECT * FROM miss
+  UNION ALL SELECT 'infinite', column_name, 'error', (n_pos_inf + n_neg_inf)::DOUBLE FROM inf
+  UNION ALL SELECT 'duplicate_rows', NULL, 'warning', n_duplicate_rows::DOUBLE FROM dup WHERE n_duplicate_rows > 0
+  UNION ALL SELECT 'duplicate_key', column_name, 'warning', n_duplicates::DOUBLE FROM keys WHERE n_duplicates > 0
+),
+g AS (SELECT * FROM f UNION ALL SELECT 'none', NULL, 'info', 0.0 WHERE NOT EXISTS (SELECT 1 FROM f))
+SELECT kind, column_name, severity, value,
+       NOT EXISTS (SELECT 1 FROM g WHERE severity = 'error') AS is_valid
+FROM g
+"""

@@ -29,6 +29,7 @@ CASES = [
     (aj.infer_feature_types_job, sql.INFER_FEATURE_TYPES_SQL),
     (aj.assign_row_key_job, sql.ASSIGN_ROW_KEY_SQL),
     (score_band.score_band_auc_job, sql.SCORE_BAND_AUC_SQL),
+    (aj.quality_report_job, sql.QUALITY_REPORT_SQL),
 ]
 
 
