@@ -95,6 +95,12 @@ class EncoderModel:
         return cls(table, meta["features"], meta["suffix"], meta["settings"])
 
 
+def load_encoder(spark: SparkSession, path: str):
+    """Load a saved lookup or one-hot encoder."""
+    meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+    return OneHotModel.load(spark, path) if meta.get("kind") == "one_hot" else EncoderModel.load(spark, path)
+
+
 def _attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table to every row (a broadcast join on a constant key)."""
     return (df.withColumn("__one", F.lit(1))
@@ -171,10 +177,27 @@ def fit_target(df: DataFrame, features: list[str], label: str = "target") -> Enc
 class OneHotModel:
     """One 0/1 column per fitted category; nulls and unseen values are all zeros."""
 
+    kind = "one_hot"
+
     def __init__(self, vocabulary: DataFrame, features: list[str]):
         self.vocabulary = vocabulary
         self.features = list(features)
 
+    def output_columns(self) -> list[str]:
+        return [r.output_column for r in self.vocabulary.orderBy("feature", "ordinal").collect()]
+
+    def save(self, path: str) -> None:
+        spark = self.vocabulary.sparkSession
+        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        meta = {"kind": self.kind, "features": self.features}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+            f"{path}/meta")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "OneHotModel":
+        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+        return cls(spark.read.parquet(f"{path}/vocabulary"), meta["features"])
+
     def transform(self, df: DataFrame, keep_source: bool = False) -> DataFrame:
         """Append the 0/1 columns. The vocabulary is read to build the projection (its width is the output width)."""
         vocab = self.vocabulary.orderBy("feature", "ordinal").collect()

@@ -189,7 +189,7 @@ def read_preprocessed(spark: SparkSession, out: str) -> DataFrame:
 class FeatureState:
     """Fitted feature build: encoder, scaler and the selected model inputs."""
 
-    encoder: encoding.EncoderModel | None
+    encoder: encoding.EncoderModel | encoding.OneHotModel | None
     scaler: scaling.ScalerModel
     features: list[str]
     categorical: list[str]
@@ -212,14 +212,23 @@ class FeatureState:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureState":
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        enc = encoding.EncoderModel.load(spark, f"{path}/encoder") if meta["encoder"] else None
+        enc = encoding.load_encoder(spark, f"{path}/encoder") if meta["encoder"] else None
         return cls(enc, scaling.ScalerModel.load(spark, f"{path}/scaler"), meta["features"],
                    meta["categorical"], meta["numerical"])
 
 
-def candidate_features(columns: list[str], settings: Settings = SETTINGS) -> list[str]:
+def candidate_features(columns: list[str], settings: Settings = SETTINGS, drop_id_like: bool = False) -> list[str]:
+    """Model inputs: every column but the roles, the explicit non-features and the split.
+
+    ``drop_id_like`` also leaves out any column whose lower-case name contains
+    'id' or 'customer' (a broad rule that can catch real features, so it is off
+    by default).
+    """
     skip = set(ROLES.names()) | set(settings.non_features) | {"split"}
-    return [c for c in columns if c not in skip]
+    out = [c for c in columns if c not in skip]
+    if drop_id_like:
+        out = [c for c in out if "id" not in c.lower() and "customer" not in c.lower()]
+    return out
 
 
 def build_features(spark: SparkSession, splits: DataFrame, settings: Settings = SETTINGS) -> tuple[DataFrame, FeatureState, DataFrame]:
@@ -234,6 +243,8 @@ def build_features(spark: SparkSession, splits: DataFrame, settings: Settings =
         encoder = encoding.fit_frequency(train, cats, settings.frequency_cutoff)
     elif cats and settings.encoding == "target":
         encoder = encoding.fit_target(train, cats, ROLES.target)
+    elif cats and settings.encoding == "one_hot":
+        encoder = encoding.fit_one_hot(train, cats)
     encoded = encoder.transform(splits) if encoder else splits
     feats = nums + (encoder.output_columns() if encoder else [])
     scaler = scaling.fit_scaler(encoded.where(F.col("split") == "train"), feats, settings.scaling)

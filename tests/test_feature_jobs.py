@@ -81,3 +81,12 @@ def test_selectors_by_hand(spark):
     assert selection.anova_f(df, ["x"]).first().f_stat == pytest.approx(13.5)
     mi = selection.mutual_information(df, ["x"], n_bins=2).first().mi
     assert mi == pytest.approx(0.693147, abs=1e-6)
+
+
+def test_one_hot_state_round_trip(spark, tmp_out):
+    model = encoding.fit_one_hot(_cats(spark), ["cat"])
+    model.save(f"{tmp_out}/oh")
+    loaded = encoding.load_encoder(spark, f"{tmp_out}/oh")
+    assert loaded.output_columns() == ["cat_a", "cat_b", "cat_c", "cat_d"]
+    new = spark.createDataFrame([("b",), ("z",)], "cat string")
+    assert [tuple(r) for r in loaded.transform(new).collect()] == [(0, 1, 0, 0), (0, 0, 0, 0)]
