@@ -53,3 +53,19 @@ def test_model_invariants(spark, sf0001, staged):
     assert scores.count() == apps.count()
     lo, hi = scores.agg(F.min("score"), F.max("score")).first()
     assert 0.0 <= lo <= hi <= 1.0
+
+
+def test_stream_scores_equal_batch_scores(spark, sf0001, staged, tmp_path):
+    from tabspark.streaming import jobs as sj
+
+    _, outs = staged
+    apps = read_table(spark, sf0001, "applications")
+
+    def scorer(batch):
+        return st.score_applications(spark, batch, outs["features"], outs["train"])
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    sj.scoring_stream(spark, sf0001, out, ckpt, scorer, apps.schema)
+    got = sj.read_output(spark, out, "scores")
+    want = scorer(apps)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
