@@ -239,3 +239,15 @@ SELECT kind, column_name, severity, value,
        NOT EXISTS (SELECT 1 FROM g WHERE severity = 'error') AS is_valid
 FROM g
 """
+
+# Daily quality counts by arrival day over the whole table (the final state of the daily stream).
+QUALITY_BY_DAY_SQL = """
+SELECT CAST(received_at AS DATE) AS day, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE the_date IS NULL)::BIGINT AS n_null_date,
+       count(*) FILTER (WHERE disbursement IS NULL OR isnan(disbursement) OR disbursement <= 500)::BIGINT
+         AS n_bad_amount,
+       count(*) FILTER (WHERE age IS NULL OR age < 18)::BIGINT AS n_underage,
+       count(*) FILTER (WHERE isinf(income))::BIGINT AS n_infinite_income,
+       (count(*) - count(DISTINCT app_id))::BIGINT AS n_repeat_ids
+FROM applications GROUP BY ALL
+"""

@@ -47,3 +47,14 @@ def test_latest_metrics_stream_equals_batch(spark, sf001):
     sj.latest_metrics_stream(spark, f"{src}/*", f"{work}/out", f"{work}/ckpt", metrics.schema, table="part",
                              max_files=1)
     _same(sj.latest_table(spark, f"{work}/out"), run_ops.latest_metrics(metrics))
+
+
+def test_quality_stream_equals_daily_counts(spark, odd_dir):
+    from tabspark.plans import application_sql
+    from tests.oracle import assert_same_rows, duck
+
+    apps = read_table(spark, odd_dir, "applications")
+    src = _arrivals(apps, 5)
+    work = tempfile.mkdtemp(prefix="stream-")
+    sj.quality_stream(spark, f"{src}/*", f"{work}/out", f"{work}/ckpt", apps.schema, table="part", max_files=2)
+    assert_same_rows(sj.daily_quality_table(spark, f"{work}/out"), duck(odd_dir), application_sql.QUALITY_BY_DAY_SQL)
