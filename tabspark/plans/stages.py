@@ -144,7 +144,9 @@ def preprocess(df: DataFrame, settings: Settings = SETTINGS) -> tuple[DataFrame,
     """
     kept, funnel = cleaning.filter_funnel(
         df, max_date=settings.max_date, min_disbursement=settings.min_disbursement, min_age=settings.min_age)
-    kept = clean_types(kept)
+    # The kept rows feed two column reports and the split; materialise them once
+    # so the filters and date parsing run a single time.
+    kept = clean_types(kept).checkpoint(eager=True)
     sparse = cleaning.sparse_column_report(kept, settings.max_missing_share)
     near = cleaning.near_constant_report(kept, settings.max_dominant_share)
     dropped = (sparse.where("dropped").select("column_name", F.lit("missing_share").alias("reason"))
@@ -246,6 +248,8 @@ def build_features(spark: SparkSession, splits: DataFrame, settings: Settings =
     elif cats and settings.encoding == "one_hot":
         encoder = encoding.fit_one_hot(train, cats)
     encoded = encoder.transform(splits) if encoder else splits
+    # Encoded rows feed the scaler fit, the optional selection and the write.
+    encoded = encoded.checkpoint(eager=True)
     feats = nums + (encoder.output_columns() if encoder else [])
     scaler = scaling.fit_scaler(encoded.where(F.col("split") == "train"), feats, settings.scaling)
     scaled = scaler.transform(encoded)
