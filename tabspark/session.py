@@ -63,11 +63,11 @@ def work_dir(spark: SparkSession) -> str:
 
 def ensure_work_dir(spark: SparkSession) -> str:
     """Use the configured checkpoint folder, or make a private one when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = tempfile.mkdtemp(prefix="tabspark-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(str(path))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(path))
     return str(path).rstrip("/")
 
 
@@ -91,10 +91,13 @@ def is_local(path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any Hadoop file system."""
+    """True when a file or folder exists, on any file system Spark can read."""
     if is_local(path):
         return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).schema
+        return True
+    except AnalysisException:
+        return False
