@@ -217,3 +217,36 @@ def infer_feature_types(df: DataFrame, roles: Roles = ROLES, max_categorical_dis
     kind = F.when(F.col("column_name").isin(textual) | (F.col("n_distinct") < max_categorical_distinct),
                   F.lit("categorical")).otherwise(F.lit("numerical"))
     return prof.select("column_name", kind.alias("kind"), "n_distinct")
+
+
+def feature_kinds(df: DataFrame, roles: Roles = ROLES, max_categorical_distinct: int = 20,
+                  rsd: float = 0.05, margin: int = 4) -> dict[str, str]:
+    """Kind of every feature column, computing exact distinct counts only where they matter.
+
+    Strings and booleans are categorical without counting. Numeric columns get
+    a HyperLogLog estimate in one aggregate; an estimate of at least ``margin``
+    times the limit is far outside the estimator's error, so the column is
+    numerical. Only the remaining columns are counted exactly.
+    """
+    features = [f for f in df.schema.fields if f.name not in roles.names()]
+    kinds = {f.name: "categorical" for f in features if isinstance(f.dataType, (T.StringType, T.BooleanType))}
+    numeric = [f for f in features if f.name not in kinds]
+    if not numeric:
+        return kinds
+
+    def value(f):
+        c = F.col(f"`{f.name}`")
+        return nan_to_null(c) if is_floating(f.dataType) else c
+
+    approx = df.agg(*[F.approx_count_distinct(value(f), rsd).alias(f"a{i}") for i, f in enumerate(numeric)]).first()
+    unsure = []
+    for i, f in enumerate(numeric):
+        if approx[f"a{i}"] >= margin * max_categorical_distinct:
+            kinds[f.name] = "numerical"
+        else:
+            unsure.append(f)
+    if unsure:
+        exact = distinct_profile(df, [f.name for f in unsure]).collect()
+        for r in exact:
+            kinds[r.column_name] = "categorical" if r.n_distinct < max_categorical_distinct else "numerical"
+    return kinds

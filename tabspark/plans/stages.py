@@ -237,7 +237,7 @@ def build_features(spark: SparkSession, splits: DataFrame, settings: Settings =
     """Type features on train, encode categoricals, scale every feature, select the top k."""
     train = splits.where(F.col("split") == "train")
     cands = candidate_features(splits.columns, settings)
-    kinds = {r.column_name: r.kind for r in cleaning.infer_feature_types(train.select(*cands)).collect()}
+    kinds = cleaning.feature_kinds(train.select(*cands))
     cats = [c for c in cands if kinds.get(c) == "categorical"]
     nums = [c for c in cands if kinds.get(c) == "numerical"]
     encoder = None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabspark.operators import splitting
+from tabspark.operators import cleaning, splitting
 from tabspark.plans import application_jobs as aj
 from tabspark.plans import application_sql as sql
 from tabspark.plans import score_band
@@ -82,3 +82,16 @@ def test_kfold_balanced(spark, sf001):
         (F.max("count") - F.min("count")).alias("spread"), F.count("*").alias("k")).collect()
     for r in per:
         assert r.spread <= 1 and r.k == 5
+
+
+def test_feature_kinds_match_exact_typing(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        apps = aj.applications(spark, tables)
+        exact = {r.column_name: r.kind for r in cleaning.infer_feature_types(apps).collect()}
+        assert cleaning.feature_kinds(apps) == exact
+
+
+def test_feature_kinds_boundary(spark):
+    rows = [(i % 19, i % 20, float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "a long, b long, c double")
+    assert cleaning.feature_kinds(df) == {"a": "categorical", "b": "numerical", "c": "numerical"}
