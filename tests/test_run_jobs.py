@@ -29,6 +29,7 @@ def test_matches_sql(spark, request, which, job, statement):
 
 
 def _runs(spark):
+    # Made-up runs and metric points for the test.
     runs = spark.createDataFrame(
         [("e", "r1", "a", "FINISHED", 1, 5), ("e", "r2", "b", "FINISHED", 2, 6), ("e", "r3", None, "RUNNING", 3, None)],
         "experiment string, run_id string, run_name string, status string, start_time long, end_time long")

@@ -15,6 +15,7 @@ def test_flatten():
 
 def test_run_lifecycle(spark, tmp_out):
     t = Tracker(spark, f"{tmp_out}/tracking")
+    # A made-up run with made-up metric values.
     rid = t.start_run("exp", "first", tags={"stage": "train"})
     t.log_params(rid, {"model": {"type": "gbt"}})
     t.log_metrics(rid, {"val_auc": 0.7, "bad": math.nan, "worse": math.inf, "text": "x", "flag": True}, step=0)
