@@ -145,7 +145,7 @@ def _assign_by_cuts(hashed: DataFrame, plan: dict, names: list[str], out_col: st
 
 def split(df: DataFrame, label: str | None = "target", test_share: float = 0.2,
           validation_share: float = 0.1, seed: int = 42, stratify: bool = True,
-          out_col: str = "split") -> DataFrame:
+          out_col: str = "split", materialize: bool = True) -> DataFrame:
     """Add ``out_col`` with 'train', 'validation' or 'test' to every row.
 
     With n rows, test holds ceil(test_share * n) rows and validation
@@ -159,8 +159,10 @@ def split(df: DataFrame, label: str | None = "target", test_share: float = 0.2,
     # The assignment reads the hashed rows three times (bucket counts, plain
     # rows, cut buckets). A reliable checkpoint in the shared checkpoint folder
     # computes the upstream plan and the hashes once and keeps the optimizer
-    # from inlining the hash into every branch's filters.
-    hashed = hashed.checkpoint(eager=True)
+    # from inlining the hash into every branch's filters. Callers whose input
+    # is already a materialised table can skip it.
+    if materialize:
+        hashed = hashed.checkpoint(eager=True)
     counts = _bucket_counts(hashed)
     per_stratum = {s: sum(b.values()) for s, b in counts.items()}
     n = sum(per_stratum.values())

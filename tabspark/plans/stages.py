@@ -158,7 +158,7 @@ def preprocess(df: DataFrame, settings: Settings = SETTINGS) -> tuple[DataFrame,
     if pruned.isEmpty():
         raise ValueError("no rows are left after filtering")
     out = splitting.split(pruned, ROLES.target, settings.test_share, settings.validation_share, settings.seed,
-                          settings.stratify)
+                          settings.stratify, materialize=False)
     return out, funnel, dropped
 
 
