@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.session import ensure_work_dir
@@ -13,6 +16,9 @@ LOWER_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
 )
 
+SPACED_WORDS = re.compile(r"\s*\S+|\s+")
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder; makes sure that jobs have a folder for checkpoints."""
@@ -30,12 +36,48 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class TextEncoder:
+    """Token ids of whole texts, with the ids of recurring words remembered.
+
+    These tokenizers never join a character to white space after it, so a text
+    may be cut before white space without changing its ids. Texts with the
+    separators \\x1c to \\x1f, which are not white space to every library, are
+    encoded in one piece.
+    """
+
+    MOST_WORDS = 200_000
+    LONGEST_WORD = 100
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, list[int]] = {}
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, text: str | None, end_id: int) -> np.ndarray:
+        """The ids of the text (null: empty), then ``end_id``."""
+        text = text or ""
+        if SEPARATORS.search(text):
+            return np.array([*self._encode([text])[0], end_id], "<u4")
+        if len(self.known) > self.MOST_WORDS:
+            self.known.clear()
+        words, known = SPACED_WORDS.findall(text), self.known
+        new = [w for w in set(words) if w not in known]
+        found = dict(zip(new, self._encode(new)))
+        known.update(found)
+        ids = np.array([*chain.from_iterable(map(known.__getitem__, words)), end_id], "<u4")
+        for word in new:
+            if len(word) > self.LONGEST_WORD:
+                del known[word]
+        return ids
+
+
 @lru_cache(maxsize=4)
-def load_tokenizer(path: str):
-    """One tokenizer per worker process; special-token strings in a text stay ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def load_encoder(path: str) -> TextEncoder:
+    """One encoder per vocabulary and worker process."""
+    return TextEncoder(path)

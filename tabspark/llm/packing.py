@@ -15,12 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import load_tokenizer, read_table, tokenizer_path
+from tabspark.llm.common import load_encoder, read_table, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 20_000
-ENCODE_AT_ONCE = 64
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -29,14 +28,13 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
 
     @F.pandas_udf(f"array<struct<{PIECE}>>")
     def cut(texts: pd.Series) -> pd.Series:
-        tokenizer, texts, out = load_tokenizer(vocabulary), texts.fillna("").tolist(), []
-        for i in range(0, len(texts), ENCODE_AT_ONCE):
-            for encoding in tokenizer.encode_batch_fast(texts[i:i + ENCODE_AT_ONCE], add_special_tokens=False):
-                ids = np.array([*encoding.ids, END_ID], "<u4")
-                pieces = [(at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
-                out.append([{"start": at, "length": len(p), "ids_crc32": zlib.crc32(p.tobytes()),
-                             "doc_tokens": len(ids)} for at, p in pieces])
-        return pd.Series(out)
+        encoder, out = load_encoder(vocabulary), []
+        for text in texts:
+            ids = encoder.encode(text, END_ID)
+            pieces = [(at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
+            out.append([{"start": at, "length": len(p), "ids_crc32": zlib.crc32(p.tobytes()),
+                         "doc_tokens": len(ids)} for at, p in pieces])
+        return pd.Series(out, dtype=object)
 
     return docs.select("doc_id", F.inline(cut("text")))
 

@@ -21,13 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import load_tokenizer, read_table, tokenizer_path
+from tabspark.llm.common import load_encoder, read_table, tokenizer_path
 from tabspark.session import work_dir
 
 END_ID = 2
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 20
-ENCODE_AT_ONCE = 64
 HEADER = struct.Struct("<4sIQ")
 MAGIC = b"IDP1"
 
@@ -66,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     ordered = ordered.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, part, number = load_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, number = load_encoder(vocabulary), TaskContext.get().partitionId(), 0
         keys, arrays, held = [], [], 0
 
         def file() -> pd.DataFrame:
@@ -74,16 +73,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                                  "lengths": [[len(a) for a in arrays]], "data": [encode_ids(np.concatenate(arrays))]})
 
         for batch in batches:
-            texts, names = batch["text"].fillna("").tolist(), batch["doc_id"].tolist()
-            for i in range(0, len(texts), ENCODE_AT_ONCE):
-                found = tokenizer.encode_batch_fast(texts[i:i + ENCODE_AT_ONCE], add_special_tokens=False)
-                for name, encoding in zip(names[i:], found):
-                    keys.append(name)
-                    arrays.append(np.array([*encoding.ids, end_id], "<u4"))
-                    held += len(arrays[-1])
-                    if held >= FILE_IDS:
-                        yield file()
-                        keys, arrays, held, number = [], [], 0, number + 1
+            for name, text in zip(batch["doc_id"], batch["text"]):
+                keys.append(name)
+                arrays.append(encoder.encode(text, end_id))
+                held += len(arrays[-1])
+                if held >= FILE_IDS:
+                    yield file()
+                    keys, arrays, held, number = [], [], 0, number + 1
         if keys:
             yield file()
 
