@@ -7,7 +7,7 @@ output, and read back through the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,14 +51,18 @@ def write_table(df: DataFrame, path: str, fmt: str | None = None) -> str:
 
 
 def csv_options(rw):
-    """CSV options that round-trip any text: quotes doubled, line breaks kept, no trimming."""
+    """CSV options that round-trip any text: quotes doubled, line breaks kept, no trimming.
+
+    Empty text is written as two quote marks, which a reader takes for empty text by itself.
+    """
+    if isinstance(rw, DataFrameWriter):
+        rw = rw.option("emptyValue", '""')
     return (
         rw.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", None)
-        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -79,18 +83,20 @@ def write_splits(df: DataFrame, path: str, split_col: str = "split",
                  key: str | None = None, fmt: str = "parquet") -> str:
     """Write one folder per split (``split=<name>``), the key column first.
 
-    The job fails, writing nothing, if any split is empty. The split counts
+    The job fails, writing nothing, if any split is empty or a row names another split. The split counts
     come from one aggregate, so the check costs one pass over the input.
     """
     counts = {r[0]: r[1] for r in df.groupBy(split_col).count().collect()}
     empty = [s for s in splits if counts.get(s, 0) == 0]
     if empty:
         raise EmptyTableError(f"split(s) {empty} have no rows; nothing was written")
+    unknown = [s for s in counts if s not in splits]
+    if unknown:
+        raise ValueError(f"rows name unknown split(s) {unknown}; nothing was written")
     cols = df.columns
     if key:
         cols = [key] + [c for c in cols if c != key]
-    out = df.select(*cols).where(F.col(split_col).isin(list(splits)))
-    writer = out.write.mode("overwrite").partitionBy(split_col)
+    writer = df.select(*cols).write.mode("overwrite").partitionBy(split_col)
     if fmt == "csv":
         csv_options(writer).csv(path)
     else:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabspark.plans import sink_jobs, synthetic_jobs
-from tabspark.sources.tables import EmptyTableError, read_table, write_table
+from tabspark.sources.tables import EmptyTableError, read_csv_table, read_table, write_splits, write_table
 
 
 def test_synth_credit_distributions(spark, sf001):
@@ -73,3 +73,16 @@ def test_empty_table_rejected(spark, tmp_out):
     empty = spark.createDataFrame([], "a int")
     with pytest.raises(EmptyTableError):
         write_table(empty, f"{tmp_out}/x.csv")
+
+
+def test_empty_text_survives_csv(spark, tmp_out):
+    rows = [(1, ""), (2, None), (3, '""'), (4, " a ")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    write_table(df, f"{tmp_out}/empty", "csv")
+    assert sorted(tuple(r) for r in read_csv_table(spark, f"{tmp_out}/empty", df.schema).collect()) == rows
+
+
+def test_unknown_split_name_fails(spark, tmp_out):
+    df = spark.createDataFrame([(s,) for s in ("train", "validation", "test", "other")], "split string")
+    with pytest.raises(ValueError, match="other"):
+        write_splits(df, f"{tmp_out}/unknown")

@@ -59,3 +59,10 @@ def test_approx_quartiles_rank_bounds(spark, sf001):
             le = vals.where(F.col("v") <= v).count()
             ge = vals.where(F.col("v") >= v).count()
             assert le >= (q - 0.001) * n and ge >= (1 - q - 0.001) * n
+
+
+def test_stop_rule_ignores_losses_after_the_end():
+    losses = [1.0 - i / 100 for i in range(11)] + [2.0] * 119 + [0.1] + [3.0] * 50
+    assert training.best_round_before_stop(losses, 100) == (10, True)
+    assert training.best_round_before_stop(losses[:111], 100) == (10, True)
+    assert training.best_round_before_stop(losses[:110], 100) == (10, False)
