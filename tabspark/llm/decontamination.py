@@ -148,9 +148,11 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that share no passage with an item."""
-    hit = contamination(docs, items).where("n_hit > 0").select(F.col("row").alias("__row"))
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(hit, "__row", "left_anti").drop("__row")
+    """The rows of ``docs`` that share no passage with an item; texts are told apart by their digests."""
+    digest = F.sha2(F.col("text"), 256)
+    hit = contamination(docs.select(digest.alias("doc_id"), "text"), items).where("n_hit > 0")
+    return docs.withColumn("__text", digest).join(
+        hit.select(F.col("doc_id").alias("__text")).distinct(), "__text", "left_anti").drop("__text")
 
 
 def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,33 +83,43 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.select(F.inline(F.when(all_near, to_first).otherwise(pairs)))
 
 
+def _row_content(docs: DataFrame) -> Column:
+    """A digest of doc_id and text: unlike a row number, it is the same whenever the rows are read again."""
+    return F.sha2(F.concat_ws(":", F.coalesce(docs["doc_id"].cast("string"), F.lit("-")), docs["text"]), 256)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per row of ``docs``: doc_id, row (its position number), fingerprint and component.
+    """Per row of ``docs``: doc_id, content (a digest of doc_id and text), fingerprint and component.
 
     ``component`` is the smallest fingerprint reachable over links. Equal
     texts share a fingerprint and are collapsed before linking. Null and empty
     texts have fingerprint zero and link like any other; other columns are
     ignored.
     """
-    prints = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+    prints = docs.select("doc_id", _row_content(docs).alias("content"),
                          fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     links = fingerprint_links(prints.select("fingerprint").distinct(), max_bits)
     roots = connected_components(links).select(F.col("node").alias("fingerprint"), "root")
     return prints.join(roots, "fingerprint", "left").select(
-        "doc_id", "row", "fingerprint", F.coalesce("root", "fingerprint").alias("component"))
+        "doc_id", "content", "fingerprint", F.coalesce("root", "fingerprint").alias("component"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: each group keeps its smallest doc_id (first row on ties)."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    order = F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "row")
-    kept = groups.groupBy("component").agg(F.min(order).alias("k")).select(F.col("k.row").alias("__row"))
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(kept, "__row", "left_semi").drop("__row")
+    """The rows of ``docs`` without near duplicates: each group keeps its smallest doc_id, and one of repeated rows."""
+    rows = near_duplicate_groups(docs, shingle, max_bits).groupBy("component", "doc_id", "content").agg(
+        F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "content", "copies"))
+    kept = rows.groupBy("component").agg(first.alias("k")).select(
+        F.col("k.content").alias("__content"), F.col("k.copies").alias("__copies"))
+    found = docs.withColumn("__content", _row_content(docs)).join(kept, "__content")
+    repeated = found.where("__copies > 1").dropDuplicates(["__content"])
+    return found.where("__copies = 1").union(repeated).drop("__content", "__copies")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of the document's group."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
-    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Dealt out by another column first, the small side gets a shuffle of its own, and a large group's join can be split.
+    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id")).repartition("component_id")
     return groups.join(smallest, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
