@@ -175,7 +175,11 @@ def fit_target(df: DataFrame, features: list[str], label: str = "target") -> Enc
 
 
 class OneHotModel:
-    """One 0/1 column per fitted category; nulls and unseen values are all zeros."""
+    """One 0/1 column per fitted category; nulls and unseen values are all zeros.
+
+    Tables can't hold two columns whose names differ only in case. Of such
+    categories the first keeps its name and the others get their ordinal added.
+    """
 
     kind = "one_hot"
 
@@ -183,8 +187,20 @@ class OneHotModel:
         self.vocabulary = vocabulary
         self.features = list(features)
 
+    def categories(self) -> list[tuple[str, str, str]]:
+        """(column name, feature, value) per category; as many as the output has columns."""
+        rows = self.vocabulary.orderBy("collides", "feature", "ordinal").collect()
+        taken, out = set(), []
+        for r in rows:
+            name = r.output_column
+            while name.lower() in taken:
+                name = f"{name}_{r.ordinal}"
+            taken.add(name.lower())
+            out.append((name, r.feature, r.value))
+        return out
+
     def output_columns(self) -> list[str]:
-        return [r.output_column for r in self.vocabulary.orderBy("feature", "ordinal").collect()]
+        return [name for name, _, _ in self.categories()]
 
     def save(self, path: str) -> None:
         spark = self.vocabulary.sparkSession
@@ -200,11 +216,10 @@ class OneHotModel:
 
     def transform(self, df: DataFrame, keep_source: bool = False) -> DataFrame:
         """Append the 0/1 columns. The vocabulary is read to build the projection (its width is the output width)."""
-        vocab = self.vocabulary.orderBy("feature", "ordinal").collect()
         cols: list[Column] = []
-        for r in vocab:
-            src = F.col(f"`{r.feature}`").cast("string")
-            cols.append(F.coalesce((src == F.lit(r.value)).cast("int"), F.lit(0)).alias(r.output_column))
+        for name, feature, value in self.categories():
+            src = F.col(f"`{feature}`").cast("string")
+            cols.append(F.coalesce((src == F.lit(value)).cast("int"), F.lit(0)).alias(name))
         out = df.select("*", *cols)
         return out if keep_source else out.drop(*self.features)
 

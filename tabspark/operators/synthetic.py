@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import hash_uniform, nan_to_null, row_hash
+from ..functions.columns import hash_uniform, nan_to_null
 
 # Category values of the demo applicant table, drawn uniformly.
 HOME_OWNERSHIP = ("RENT", "OWN", "MORTGAGE")
@@ -68,18 +68,11 @@ def risk_probability(age: Column, credit_score: Column, income: Column) -> Colum
 
 
 def risk_label(df: DataFrame, seed: int = 42, out_p: str = "p", out_label: str = "label") -> DataFrame:
-    """Add the default probability and a 0/1 label drawn from it, one draw per row."""
+    """Add the default probability and a 0/1 label drawn from it, one draw per row (repeated rows draw each)."""
     p = risk_probability(F.col("age"), F.col("credit_score"), F.col("income"))
-    u = F.xxhash64(F.lit(f"{seed}:label"), row_hash(seed, "row", df))
-    draw = F.shiftrightunsigned(u, 11).cast("double") / F.lit(float(2**53))
-    return df.withColumn(out_p, p).withColumn(out_label, (draw < F.col(out_p)).cast("int"))
+    return df.withColumn(out_p, p).withColumn(out_label, (F.rand(seed) < F.col(out_p)).cast("int"))
 
 
 def inject_nulls(df: DataFrame, columns: list[str], rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Blank each named column independently with probability ``rate``; NaN becomes null."""
-    key = row_hash(seed, "row", df)
-    out = df.withColumn("__k", key)
-    for c in columns:
-        u = hash_uniform(seed, f"null:{c}", F.col("__k"))
-        out = out.withColumn(c, F.when(u >= F.lit(rate), nan_to_null(F.col(c))))
-    return out.drop("__k")
+    return df.withColumns({c: F.when(F.rand(seed + i) >= rate, nan_to_null(F.col(c))) for i, c in enumerate(columns, 1)})

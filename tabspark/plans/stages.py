@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_floating, nan_to_null, parse_datetime
-from ..operators import cleaning, encoding, evaluation as ev, scaling, selection, splitting, training
+from ..operators import cleaning, encoding, evaluation as ev, quality, scaling, selection, splitting, training
 from ..roles import ROLES, SETTINGS, Settings
 from ..session import is_local, local_path, path_exists, work_dir
 from ..sources import intake
@@ -162,6 +162,14 @@ def preprocess(df: DataFrame, settings: Settings = SETTINGS) -> tuple[DataFrame,
     return out, funnel, dropped
 
 
+def require_valid(df: DataFrame) -> None:
+    """Stop when an error check of the validation report fails; warnings pass."""
+    report = quality.validate_dataset(df)
+    if not quality.is_valid(report):
+        failed = report.where((F.col("severity") == "error") & ~F.col("passed")).collect()
+        raise ValueError("invalid table: " + ", ".join(f"{r.check} ({r.n_bad})" for r in failed))
+
+
 def preprocess_stage(spark: SparkSession, tables_dir: str, store: StageStore, settings: Settings = SETTINGS) -> str:
     src = table_path(tables_dir, "applications")
     conf = _settings(settings, "max_date", "min_disbursement", "min_age", "max_missing_share",
@@ -169,7 +177,9 @@ def preprocess_stage(spark: SparkSession, tables_dir: str, store: StageStore, se
     fp = fingerprint("preprocess", table_fingerprint(spark, src), conf)
 
     def body(out: str) -> dict:
-        rows, funnel, dropped = preprocess(spark.read.parquet(src), settings)
+        applications = spark.read.parquet(src)
+        require_valid(applications)
+        rows, funnel, dropped = preprocess(applications, settings)
         write_splits(rows, f"{out}/splits", key=ROLES.key)
         funnel.write.mode("overwrite").json(f"{out}/funnel")
         dropped.write.mode("overwrite").json(f"{out}/dropped")
@@ -255,18 +265,30 @@ def build_features(spark: SparkSession, splits: DataFrame, settings: Settings =
     scaled = scaler.transform(encoded)
     ranking = None
     if settings.selection and len(feats) > settings.top_k:
-        ranking = importance_ranking(spark, scaled, feats, settings)
+        ranking = rank_features(spark, scaled, feats, settings)
         chosen = [r.feature for r in ranking.where("selected").collect()]
         feats = [f for f in feats if f in chosen]
     all_feats = nums + (encoder.output_columns() if encoder else [])
     table = scaled.drop(*[c for c in all_feats if c not in feats])
     state = FeatureState(encoder, scaler, feats, cats, nums)
     if ranking is None:
-        ranking = spark.createDataFrame([(f, None, i + 1, True) for i, f in enumerate(feats)],
+        ranking = spark.createDataFrame([(f, None, None, True) for f in feats],
                                         "feature string, importance double, rank int, selected boolean")
     return table, state, ranking
 
 
+def rank_features(spark: SparkSession, table: DataFrame, feats: list[str], settings: Settings) -> DataFrame:
+    """Features ranked on the training rows by the method of the settings; ``importance`` holds its score."""
+    train = table.where(F.col("split") == "train")
+    if settings.selection_method == "importance":
+        return importance_ranking(spark, table, feats, settings)
+    if settings.selection_method == "anova":
+        return selection.anova_f(train, feats, ROLES.target, settings.top_k).withColumnRenamed("f_stat", "importance")
+    if settings.selection_method == "mutual_info":
+        return selection.mutual_information(train, feats, ROLES.target, settings.top_k).withColumnRenamed("mi", "importance")
+    raise ValueError(f"unknown selection method {settings.selection_method!r}")
+
+
 def importance_ranking(spark: SparkSession, table: DataFrame, feats: list[str], settings: Settings,
                        rounds: int | None = None) -> DataFrame:
     """Rank features by the importances of a boosted model fitted on the training rows."""
@@ -283,7 +305,8 @@ def importance_ranking(spark: SparkSession, table: DataFrame, feats: list[str],
 
 
 def feature_stage(spark: SparkSession, pre_out: str, store: StageStore, settings: Settings = SETTINGS) -> str:
-    conf = _settings(settings, "encoding", "frequency_cutoff", "scaling", "selection", "selection_method", "top_k")
+    conf = _settings(settings, "encoding", "frequency_cutoff", "scaling", "selection", "selection_method", "top_k",
+                     "max_rounds", "learning_rate", "max_depth", "seed")
     fp = fingerprint("features", pre_out, conf)
 
     def body(out: str) -> dict:

@@ -62,9 +62,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def ensure_work_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or make a private one when none is set."""
+    """Use the configured checkpoint folder; without one, a local session gets a private folder and a cluster fails."""
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="tabspark-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(str(path))

@@ -41,8 +41,6 @@ FILE_SCHEMA = T.StructType([
 LABEL = "target"
 DATE = "the_date"
 
-# A comma that is followed by an even number of quotes up to the end of the line.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _LINE_BREAK = r"\r?\n"
 
 STATUS_ORDER = ("empty", "no_rows", "parse_error", "bad_label", "bad_date", "ok")
@@ -60,8 +58,20 @@ def _to_null(f: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the line's field texts, unquoted, with missing values as null."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), lambda f: _to_null(_unquote(f)))
+    """Array of the line's field texts, unquoted, with missing values as null.
+
+    A comma separates fields when an even number of quotes follows it. Cutting
+    the line at its quotes shows which commas do; they become line breaks,
+    which no line holds.
+    """
+
+    def mark(pieces: Column) -> Column:
+        return F.array_join(F.transform(pieces, lambda piece, i: F.when(
+            (F.size(pieces) - 1 - i) % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece)), '"')
+
+    # A one-element array binds the pieces to a name, so that they are cut once and not once per piece.
+    marked = F.transform(F.array(F.split(line, '"', -1)), mark)[0]
+    return F.transform(F.split(marked, "\n", -1), lambda f: _to_null(_unquote(f)))
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:

@@ -90,3 +90,11 @@ def test_one_hot_state_round_trip(spark, tmp_out):
     assert loaded.output_columns() == ["cat_a", "cat_b", "cat_c", "cat_d"]
     new = spark.createDataFrame([("b",), ("z",)], "cat string")
     assert [tuple(r) for r in loaded.transform(new).collect()] == [(0, 1, 0, 0), (0, 0, 0, 0)]
+
+
+def test_one_hot_categories_that_differ_in_case_can_be_written(spark, tmp_out):
+    df = spark.createDataFrame([("Rent",), ("RENT",), ("own",)], "home string")
+    encoding.fit_one_hot(df, ["home"]).transform(df, keep_source=True).write.parquet(f"{tmp_out}/t")
+    back = spark.read.parquet(f"{tmp_out}/t")
+    assert len({c.lower() for c in back.columns}) == 4
+    assert all(sum(r[1:]) == 1 for r in back.collect())

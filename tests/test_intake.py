@@ -8,6 +8,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tabspark.sources import intake
 
@@ -102,3 +103,10 @@ def test_made_up_file(spark):
     assert rows[1].purpose == 'debt, "big"' and rows[1].income is None and rows[1].target == 1
     assert rows[2].age is None and rows[2].income == 1000.0 and rows[2].home_ownership == " RENT "
     assert rows[2].education is None and rows[2].credit_score is None
+
+
+def test_fields_with_many_doubled_quotes(spark):
+    field = '""' * 20_000 + ", x"
+    df = spark.createDataFrame([(f'a,"{field}",,"b,c"',)], "line string")
+    got = df.select(intake.split_fields(F.col("line")).alias("f")).first().f
+    assert got == ["a", '"' * 20_000 + ", x", None, "b,c"]

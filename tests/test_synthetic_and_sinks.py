@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabspark.operators import synthetic
 from tabspark.plans import sink_jobs, synthetic_jobs
 from tabspark.sources.tables import EmptyTableError, read_csv_table, read_table, write_splits, write_table
 
@@ -86,3 +87,11 @@ def test_unknown_split_name_fails(spark, tmp_out):
     df = spark.createDataFrame([(s,) for s in ("train", "validation", "test", "other")], "split string")
     with pytest.raises(ValueError, match="other"):
         write_splits(df, f"{tmp_out}/unknown")
+
+
+def test_repeated_rows_draw_each(spark):
+    rows = spark.range(2000).selectExpr("30L AS age", "500D AS credit_score", "20000D AS income")
+    ones = synthetic.risk_label(rows).agg({"label": "sum"}).first()[0]
+    assert 500 < ones < 940  # p is 0.36
+    blank = synthetic.inject_nulls(rows, ["income"], 0.5).where("income is null").count()
+    assert 850 < blank < 1150
