@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -71,13 +72,31 @@ def test_one_row_of_each_group_stays(docs, nothing):
 
 
 def test_whole_licence_texts_match_in_any_spelling(spark):
-    known = spark.createDataFrame(licences.KNOWN, "name string, text string")
+    known = spark.createDataFrame(licences.known_licences(), "name string, text string")
     mit = "Copyright (c) 2020 Somebody\n\n" + licences.MIT.upper().replace("SUBLICENSE", "sublicence")
     rows = spark.createDataFrame([(1, mit), (2, licences.MIT + " more"), (3, None), (4, "")], "doc_id long, text string")
     got = {r["doc_id"]: r["licence"] for r in licences.licence_matches(rows, known).collect()}
     assert got == {1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_common_licences_headers_and_notice_lines_are_known(spark):
+    texts = files("tabspark.llm").joinpath("licence_texts")
+    gpl = texts.joinpath("GPL-3.0.txt").read_text()
+    rows = [
+        ("Apache-2.0", [], " ".join(texts.joinpath("Apache-2.0.txt").read_text().split())),
+        ("GPL-3.0", [], gpl[:gpl.index("END OF TERMS")]),
+        ("Apache-2.0", ["Apache-2.0"], "# Copyright 2020 Somebody\n# " + licences.APACHE_HEADER.replace("\n", "\n# ")),
+        (None, ["Apache-2.0", "MIT"], "Some words.\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0."),
+        (None, ["CC-BY-NC-4.0"], "Licensed under CC BY-NC 4.0.\nmore"),
+        (None, ["GPL-3.0"], "This work is licensed under the GNU General Public License, version 3.\nmore"),
+        (None, [], "The book was published under the old name.\nWe talked of the MIT License."),
+    ]
+    known = spark.createDataFrame(licences.known_licences(), "name string, text string")
+    docs = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["licence"], r["notices"]) for r in licences.licence_matches(docs, known).collect()}
+    assert got == {i: r[:2] for i, r in enumerate(rows)}
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 @settings(deadline=None)
 def test_maximal_segments_hold_the_best_sum(scores):
