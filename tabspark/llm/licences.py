@@ -140,13 +140,28 @@ def known_licences() -> list[tuple[str, str]]:
     return texts + [(name, f"{title}\n{text}") for name, text in texts for title in TITLES.get(name, [])]
 
 
+# What follows "copyright" in the sentences of licences, where a line may break before it, and not in a notice.
+IN_SENTENCES = (
+    r"(?:notices?|holders?|owners?|ownership|laws?|and|or|licen[sc]es?|permissions?|on|of|in|is|are|if|for|to|that|under|"
+    r"treaty|treaties|statements?|disclaimers?|interests?|rights?|resulting|including|doctrines?|protection|infringement|"
+    r"the\s+(?:software|library|program|work))\b")
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n©]*(?:copyright\b(?=\s*(?:\(c\)|©|\d|:)|[^\S\n]+[\[{<]|[^\S\n]+(?!" + IN_SENTENCES + r")\p{L})|©|"
+    r"\(c\)\s*\d{4})[^\n]*$")
+
+# Parts of copyright lines that also go where a text has lost its line breaks.
+FREE_STANDING = r"\ball\s+rights\s+reserved\b|\bcopyright\s+[\[{]yyyy[\]}]\s+[\[{]name\s+of\s+copyright\s+owner[\]}]"
+
+
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, words only, one spelling each.
+    """Lower case, no copyright lines or reserved rights, words only, one spelling each.
 
-    A copyright line is one that starts with the word or sign; sentences that
-    mention copyright inside a paragraph stay.
+    A copyright line starts with the word or sign and goes on with a year, a
+    name or a blank for them; sentences that mention copyright inside a
+    paragraph stay, however their lines break.
     """
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©]*(?:copyright\b(?=\s*(?:\(c\)|©|\d))|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    text = F.regexp_replace(text, FREE_STANDING, " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         text = F.regexp_replace(text, rf"\b{spelling}\b", usual)

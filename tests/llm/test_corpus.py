@@ -79,6 +79,23 @@ def test_whole_licence_texts_match_in_any_spelling(spark):
     assert got == {1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_copyright_lines_of_any_form_do_not_matter(spark):
+    known = spark.createDataFrame(licences.known_licences(), "name string, text string")
+    heads = [
+        "Copyright Jane Doe", "Copyright The Example Authors", "Copyright (c) 2020 Jane Doe\nAll rights reserved.",
+        "Copyright [yyyy] [name of copyright owner]", "// Copyright by Example Ltd. All rights reserved.", "(c) 2020 Jane Doe",
+        "Copyright: 2020, Jane Doe", "© Jane Doe",
+    ]
+    texts = [f"{head}\n\n{licences.MIT}" for head in heads]
+    # One word in each line, or a break before each "copyright".
+    for name, text in [("MIT", licences.MIT)] + [r for r in licences.known_licences() if r[0] in ("BSD-3-Clause", "MPL-2.0")][:9]:
+        texts.append(re.sub(r"\s+(?=copyright)", "\n", " ".join(text.split()), flags=re.IGNORECASE))
+    texts.append("\n".join(licences.MIT.split()))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.licence_matches(docs, known).collect()}
+    assert [i for i in range(len(texts)) if not got[i]] == []
+
+
 def test_common_licences_headers_and_notice_lines_are_known(spark):
     texts = files("tabspark.llm").joinpath("licence_texts")
     gpl = texts.joinpath("GPL-3.0.txt").read_text()
