@@ -8,7 +8,7 @@ first one that a piece fits in.
 
 from __future__ import annotations
 
-import zlib
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.common import load_encoder, read_table, tokenizer_path
+from tabspark.session import work_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 20_000
-PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
+PIECE = "start long, length long, doc_tokens long, ids binary"
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of at most ``capacity`` ids; each document ends with the end id."""
+    """One row per piece of at most ``capacity`` ids; each document ends with the end id.
+
+    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers.
+    """
 
     @F.pandas_udf(f"array<struct<{PIECE}>>")
     def cut(texts: pd.Series) -> pd.Series:
@@ -32,8 +36,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
         for text in texts:
             ids = encoder.encode(text, END_ID)
             pieces = [(at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
-            out.append([{"start": at, "length": len(p), "ids_crc32": zlib.crc32(p.tobytes()),
-                         "doc_tokens": len(ids)} for at, p in pieces])
+            out.append([{"start": at, "length": len(p), "doc_tokens": len(ids), "ids": p.tobytes()} for at, p in pieces])
         return pd.Series(out, dtype=object)
 
     return docs.select("doc_id", F.inline(cut("text")))
@@ -61,25 +64,27 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Adds sequence_id and offset to pieces; sequences never span two groups.
 
-    The rows are checkpointed before they are dealt out, so a repeated task
-    sees the same groups. Ids are the group number times 2^32 plus the place in it.
+    The rows are written to the work folder before they are dealt out, so a
+    repeated task sees the same groups. Only lengths are dealt; the pieces then get their
+    places by a join. Ids are the group number times 2^32 plus the place in it.
     """
-    pieces = pieces.withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    spark = pieces.sparkSession
+    folder = f"{work_dir(spark)}/pieces-{uuid.uuid4().hex}"
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder)
     groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
-    # Ids pass through pandas as text: a null among integers would turn them into floats.
-    dealt = dealt.withColumn("doc_id", F.col("doc_id").cast("string")).drop("piece")
+    dealt = pieces.select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("pack_group"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), capacity)
-        return group.assign(sequence_id=group["pack_group"] * 2**32 + bins, offset=offsets).drop(columns="pack_group")
+        return pd.DataFrame({"piece": group["piece"], "sequence_id": group["pack_group"] * 2**32 + bins, "offset": offsets})
 
-    packed = dealt.groupBy("pack_group").applyInPandas(pack, f"doc_id string, {PIECE}, sequence_id long, offset long")
-    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))
+    places = dealt.groupBy("pack_group").applyInPandas(pack, "piece long, sequence_id long, offset long")
+    return pieces.join(places, "piece").drop("piece")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of all rows with their place in a sequence.
+    """Pieces of all rows with their ids and their place in a sequence.
 
     A null or empty text is a document of the end id alone; repeated rows are
     packed each; an empty table gives no rows; other columns are ignored.
@@ -88,5 +93,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TO
 
 
 def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies: its ids' checksum, sequence and offset."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    """Where each piece of each document lies: its sequence and offset, and the checksum of its packed ids."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

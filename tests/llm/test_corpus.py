@@ -155,6 +155,23 @@ def test_packed_pieces_cover_every_document(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_packed_sequences_hold_the_texts(docs):
+    path = common.tokenizer_path(VOCABULARIES[0])
+    rows = packing.pack_documents(docs, path, capacity=64).toPandas()
+    tokenizer, found, text = common.load_encoder(path).tokenizer, [], []
+    for _, pieces in rows.groupby("sequence_id"):
+        sequence = b"".join(pieces.sort_values("offset")["ids"])
+        for at, length, ids in zip(pieces["offset"], pieces["length"], pieces["ids"]):
+            assert sequence[4 * at:4 * (at + length)] == ids
+    for ids in rows[rows["doc_tokens"] == rows["length"]]["ids"]:
+        *words, end = np.frombuffer(ids, "<u4").tolist()
+        assert end == packing.END_ID
+        found.append(tokenizer.decode(words))
+    for ids in rows[rows["doc_tokens"] > rows["length"]].sort_values("start")["ids"]:
+        text += np.frombuffer(ids, "<u4").tolist()
+    assert sorted([*found, tokenizer.decode(text[:-1])]) == sorted(r[1] or "" for r in ROWS)
+
+
 def test_shards_are_contiguous_and_near_equal(spark, nothing):
     docs = spark.range(5000).selectExpr("id doc_id", "repeat('é', cast(id % 50 as int)) text", "1 size")
     rows = sharding.assign_shards(docs, 7).toPandas().sort_values("doc_id")
