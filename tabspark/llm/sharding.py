@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabspark.llm.common import read_table
@@ -11,20 +11,26 @@ SHARDS = 24
 ROW_BYTES = 8
 
 
+def row_bytes(text: str) -> Column:
+    """Bytes that a row counts for: its text in UTF-8 (null: none) and a fixed share."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(ROW_BYTES)).cast("long")
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Cuts the rows, in table order, into ``shards`` runs of near-equal bytes.
 
-    Only ids and sizes are kept; texts are read once and never shuffled. Each
-    partition's total gives the bytes before it, a running sum inside the
-    partition gives the bytes before a row, and the row's middle byte decides
-    its shard. A null text counts as empty; repeated rows are placed each; an
-    empty table gives no rows. ``slot`` numbers a shard's rows from 0.
+    Whole rows are returned, with their ``shard`` and ``slot``, which numbers a
+    shard's rows from 0; columns of these names are replaced. Places are found
+    from sizes alone: each partition's total gives the bytes before it, a
+    running sum inside the partition gives the bytes before a row, and the
+    row's middle byte decides its shard. The rows then get their places by a
+    join. A null text counts as empty; repeated rows are placed each; an empty
+    table gives no rows.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.monotonically_increasing_id().alias("row"),
-    ).withColumn("part", F.shiftright("row", 33)).checkpoint()
+    docs = docs.drop("shard", "slot")
+    stored = docs.select(F.struct("*").alias("doc"), row_bytes("text").alias("size"),
+                         F.monotonically_increasing_id().alias("row")).checkpoint()
+    rows = stored.select("row", "size", F.shiftright("row", 33).alias("part"))
 
     totals = rows.groupBy("part").agg(F.sum("size").alias("part_bytes"), F.count("*").alias("part_rows"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,16 +42,16 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("row")
     middle = F.col("bytes_before") + F.sum("size").over(inside) - F.col("size") / 2
     placed = rows.join(starts, "part").select(
-        "doc_id", "size", "text_crc32",
-        F.least(F.floor(middle * shards / F.col("all_bytes")), F.lit(shards - 1)).cast("int").alias("shard"),
+        "row", F.least(F.floor(middle * shards / F.col("all_bytes")), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("rows_before") + F.row_number().over(inside) - 1).alias("place"))
     firsts = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
-    return placed.join(F.broadcast(firsts), "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first_place")).alias("slot"))
+    places = placed.join(F.broadcast(firsts), "shard").select(
+        "row", "shard", (F.col("place") - F.col("first_place")).alias("slot"))
+    return stored.join(places, "row").select("doc.*", "shard", "slot")
 
 
 def assign_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document, balanced by bytes."""
+    """The shard and slot of every document, balanced by bytes, with the size and checksum of the text that lies there."""
     return assign_shards(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", row_bytes("text").alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

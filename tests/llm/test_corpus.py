@@ -174,7 +174,10 @@ def test_packed_sequences_hold_the_texts(docs):
 
 def test_shards_are_contiguous_and_near_equal(spark, nothing):
     docs = spark.range(5000).selectExpr("id doc_id", "repeat('é', cast(id % 50 as int)) text", "1 size")
-    rows = sharding.assign_shards(docs, 7).toPandas().sort_values("doc_id")
+    placed = sharding.assign_shards(docs, 7)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert placed.select(docs.columns).exceptAll(docs).count() == 0 and placed.count() == 5000
+    rows = placed.withColumn("size", sharding.row_bytes("text")).toPandas().sort_values("doc_id")
     totals = rows.groupby("shard")["size"].sum()
     assert rows["shard"].is_monotonic_increasing and totals.max() - totals.min() <= 2 * rows["size"].max()
     assert all(sorted(s) == list(range(len(s))) for _, s in rows.groupby("shard")["slot"])
