@@ -53,7 +53,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, list[int]] = {}
 
     def _encode(self, texts: list[str]) -> list[list[int]]:

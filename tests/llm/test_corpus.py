@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import re
+from functools import cache
 from importlib.resources import files
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tabspark.llm import common, decontamination, licences, near_duplicates, nearest, packing, personal_data
 from tabspark.llm import secret_scan, sharding, token_files, toxicity
@@ -35,16 +37,28 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-@given(st.lists(st.sampled_from([*"aZé. '\n\t\x1c\x85 　́", "'s", "12", "<|endoftext|>", "  "]), max_size=30))
+@cache
+def plain_tokenizer(name):
+    return Tokenizer.from_file(common.tokenizer_path(name))
+
+
+@given(st.lists(st.sampled_from([*"aZé. '\n\t\x1c\x85 　́", "'s", "12", "<|endoftext|>", "<|startoftext|>", "  "]), max_size=30))
 @settings(max_examples=200, deadline=None)
 def test_encoding_by_words_equals_whole_texts(parts):
     text = "".join(parts)
     for name in VOCABULARIES:
         encoder = common.load_encoder(common.tokenizer_path(name))
-        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        whole = plain_tokenizer(name).encode(text, add_special_tokens=False).ids
         assert encoder.encode(text, 7).tolist() == [*whole, 7]
 
 
+def test_special_tokens_in_texts_are_one_id():
+    for name, end in zip(VOCABULARIES, (50256, 49407)):
+        encoder = common.load_encoder(common.tokenizer_path(name))
+        assert encoder.encode("<|endoftext|>", 7).tolist() == [end, 7]
+        assert encoder.encode("one<|endoftext|> two", 7).tolist().count(end) == 1
+
+
 def test_links_connect_the_same_fingerprints_as_all_pairs(spark):
     rng = np.random.default_rng(5)
     prints = {0, -1}
