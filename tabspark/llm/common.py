@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -45,36 +47,48 @@ class TextEncoder:
     encoded in one piece.
     """
 
-    MOST_WORDS = 200_000
+    MOST_WORDS = 300_000
     LONGEST_WORD = 100
+    GROUP_CHARS = 2_000_000
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None, end_id: int) -> np.ndarray:
-        """The ids of the text (null: empty), then ``end_id``."""
-        text = text or ""
-        if SEPARATORS.search(text):
-            return np.array([*self._encode([text])[0], end_id], "<u4")
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
-        words, known = SPACED_WORDS.findall(text), self.known
-        new = [w for w in set(words) if w not in known]
-        found = dict(zip(new, self._encode(new)))
-        known.update(found)
-        ids = np.array([*chain.from_iterable(map(known.__getitem__, words)), end_id], "<u4")
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_group(self, texts: list[str], end: bytes) -> list[bytes]:
+        split = [[] if SEPARATORS.search(t) else SPACED_WORDS.findall(t) for t in texts]
+        words = set(chain.from_iterable(split))
+        new = list(words.difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
+        ids = [b"".join([*map(self.known.__getitem__, s), end]) if s or not t else self._encode([t])[0] + end
+               for t, s in zip(texts, split)]
+        if len(self.known) > self.MOST_WORDS:  # frequent words are among those of the last group
+            self.known = {w: self.known[w] for w in words}
         for word in new:
             if len(word) > self.LONGEST_WORD:
-                del known[word]
+                self.known.pop(word, None)
         return ids
 
+    def encode_all(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
+        """Each text's ids (null: empty), then ``end_id``; new words of neighbouring texts are encoded together."""
+        end, group, size = array("I", [end_id]).tobytes(), [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= self.GROUP_CHARS:
+                yield from (np.frombuffer(ids, "<u4") for ids in self._encode_group(group, end))
+                group, size = [], 0
+        yield from (np.frombuffer(ids, "<u4") for ids in self._encode_group(group, end))
+
+    def encode(self, text: str | None, end_id: int) -> np.ndarray:
+        return next(self.encode_all([text], end_id))
+
 
 @lru_cache(maxsize=4)
 def load_encoder(path: str) -> TextEncoder:

@@ -8,8 +8,6 @@ passage, looked up by the hash of all its words.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -26,11 +24,6 @@ HIT = "array<struct<size:int,hash:long,place:int,before:int,around:string>>"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1 << 20)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
-
-
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A polynomial hash of every ``size`` neighbouring words."""
     n = len(hashes) - size + 1
@@ -52,7 +45,7 @@ def winnow(grams: np.ndarray, window: int = WINNOW) -> np.ndarray:
 
 def fingerprints(words: list[bytes], short_sizes: list[int], known: np.ndarray | None = None) -> list[dict]:
     """Kept hashes with the words around them; ``known`` drops those that no item can have."""
-    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     out = []
     for size in [0, *short_sizes]:
         grams = gram_hashes(hashes, size or GRAM)

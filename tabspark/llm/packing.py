@@ -32,9 +32,8 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
 
     @F.pandas_udf(f"array<struct<{PIECE}>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encoder, out = load_encoder(vocabulary), []
-        for text in texts:
-            ids = encoder.encode(text, END_ID)
+        out = []
+        for ids in load_encoder(vocabulary).encode_all(texts, END_ID):
             pieces = [(at, ids[at:at + capacity]) for at in range(0, len(ids), capacity)]
             out.append([{"start": at, "length": len(p), "doc_tokens": len(ids), "ids": p.tobytes()} for at, p in pieces])
         return pd.Series(out, dtype=object)

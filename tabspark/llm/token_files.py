@@ -73,9 +73,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                                  "lengths": [[len(a) for a in arrays]], "data": [encode_ids(np.concatenate(arrays))]})
 
         for batch in batches:
-            for name, text in zip(batch["doc_id"], batch["text"]):
+            for name, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"], end_id)):
                 keys.append(name)
-                arrays.append(encoder.encode(text, end_id))
+                arrays.append(ids)
                 held += len(arrays[-1])
                 if held >= FILE_IDS:
                     yield file()
