@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -90,7 +91,39 @@ class TextEncoder:
         return next(self.encode_all([text], end_id))
 
 
+class ByteTextEncoder(TextEncoder):
+    """Token ids of whole texts for plain byte-level vocabularies, by a faster encoder with the same merges."""
+
+    WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, path: str, spec: dict) -> None:
+        import tiktoken
+
+        super().__init__(path)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        # Such files write bytes as printable characters: most stand for themselves, the rest follow from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+        ranks = {bytes(map(byte_of.__getitem__, word)): i for word, i in spec["model"]["vocab"].items() if word not in special}
+        self.fast = tiktoken.Encoding(os.path.basename(path), pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode_all(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
+        for text in texts:
+            try:
+                yield np.append(self.fast.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id)).astype("<u4")
+            except ValueError:  # runs of a million spaces are too long for its word pattern
+                yield from super().encode_all([text], end_id)
+
+
 @lru_cache(maxsize=4)
 def load_encoder(path: str) -> TextEncoder:
     """One encoder per vocabulary and worker process."""
-    return TextEncoder(path)
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    merges = [m if isinstance(m, str) else " ".join(m) for m in spec["model"]["merges"]]
+    vocab = spec["model"]["vocab"]
+    # The faster encoder merges by id, which must therefore rise with the place in the list of merges.
+    in_order = [vocab[m.replace(" ", "", 1)] for m in merges] == list(range(256, 256 + len(merges)))
+    steps = spec["pre_tokenizer"]
+    plain = steps["type"] == "ByteLevel" and steps["use_regex"] and not steps["add_prefix_space"] and not spec["normalizer"]
+    return ByteTextEncoder(path, spec) if in_order and plain else TextEncoder(path)

@@ -52,6 +52,13 @@ def test_encoding_by_words_equals_whole_texts(parts):
         assert encoder.encode(text, 7).tolist() == [*whole, 7]
 
 
+@pytest.mark.parametrize("text", ["x" + " " * 1_000_000 + "y", "ab1" * 50_000, "\x00\t\u3000 \U0001f600é"])
+def test_extreme_texts_are_encoded_alike(text):
+    for name in VOCABULARIES:
+        whole = plain_tokenizer(name).encode(text, add_special_tokens=False).ids
+        assert common.load_encoder(common.tokenizer_path(name)).encode(text, 7).tolist() == [*whole, 7]
+
+
 def test_special_tokens_in_texts_are_one_id():
     for name, end in zip(VOCABULARIES, (50256, 49407)):
         encoder = common.load_encoder(common.tokenizer_path(name))
