@@ -6,16 +6,18 @@ reused) and returns the table a user would inspect.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation as ev
-from ..operators import selection, splitting, training
+from ..operators import boosting, selection, training
 from ..roles import ROLES, SETTINGS
 from ..sources import intake
 from ..sources.tables import read_table
 from . import stages as st
+from . import tuning
 
 APPLICATION_ORDER = ["app_id", "abs_customer", "the_date", "age", "disbursement", "income", "credit_score",
                      "employment_length", "home_ownership", "purpose", "education", "marital_status",
@@ -129,26 +131,20 @@ def model_io_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_gbt_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit every round of the base settings (no early stopping) on the training split."""
-    feat = _feat(spark, tables_dir)
-    store = _store(spark)
-    conf = st._settings(SETTINGS, "max_rounds", "learning_rate", "max_depth", "seed")
-    fp = st.fingerprint("train_full", feat, conf)
+    """Fit every round of the base settings (no early stopping) on the training split; the model is saved."""
+    feat, store = _feat(spark, tables_dir), _store(spark)
+    fp = st.fingerprint("train_full", feat, st._settings(SETTINGS, "max_rounds", "learning_rate", "max_depth", "seed"))
 
     def body(out: str) -> dict:
-        state = st.FeatureState.load(spark, f"{feat}/state")
-        table = spark.read.parquet(f"{feat}/splits")
-        train = training.prepare(table.where(F.col("split") == "train"), state.features, ROLES.target).cache()
-        prep = training.feature_pipeline(train, state.features)
-        vec = prep.transform(train).cache()
-        model = training.fit_boosted(vec, st._boost(SETTINGS))
-        model.write().overwrite().save(f"{out}/model")
-        auc = training.auc_of(training.probability(model.transform(vec)))
-        spark.createDataFrame([(model.getNumTrees, len(training.assembled_names(prep)), auc)],
-                              "n_trees int, n_features int, train_auc double").write.mode("overwrite").parquet(
-            f"{out}/summary")
-        vec.unpersist()
-        train.unpersist()
+        features = st.FeatureState.load(spark, f"{feat}/state").features
+        train = spark.read.parquet(f"{feat}/splits").where(F.col("split") == "train")
+        boosting.fit_models(train, features, ROLES.target, [boosting.Fit(0, st._boost(SETTINGS))]).write.mode(
+            "overwrite").parquet(f"{out}/model")
+        model = spark.read.parquet(f"{out}/model").first()
+        scored = train.select(ROLES.target, boosting.score_with([model], features)(F.lit(0)).alias("score"))
+        auc = training.auc_of(scored, ROLES.target)
+        spark.createDataFrame([(model["n_trees"], len(features), auc)], "n_trees int, n_features int, train_auc double").write.mode(
+            "overwrite").parquet(f"{out}/summary")
         return {}
 
     out, _ = store.run("train_full", fp, body)
@@ -156,42 +152,30 @@ def train_gbt_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five stratified folds of the training split; AUC per fold with mean and population std."""
+    """AUC of five stratified folds of the training split, with mean and population deviation."""
     feat = _feat(spark, tables_dir)
-    state = st.FeatureState.load(spark, f"{feat}/state")
-    table = spark.read.parquet(f"{feat}/splits").where(F.col("split") == "train")
-    folds = splitting.kfold(table, ROLES.target, SETTINGS.cv_folds, SETTINGS.seed, True)
-    res = training.cross_validate(spark, table, state.features, ROLES.target, folds, st._boost(SETTINGS),
-                                  SETTINGS.cv_folds, parallelism=SETTINGS.cv_folds)
-    df = spark.createDataFrame(res, "fold int, n_rows bigint, auc double")
-    stats = df.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc")).withColumn("__one", F.lit(1))
-    return (df.withColumn("__one", F.lit(1)).join(F.broadcast(stats), "__one")
-            .select("fold", "n_rows", "auc", "mean_auc", "std_auc"))
-
-
-def hyperparam_search_job(spark: SparkSession, tables_dir: str, n_trials: int = SETTINGS.search_trials) -> DataFrame:
-    """Seeded random search: each trial fitted on train with patience 50 and scored by validation AUC."""
+    features = st.FeatureState.load(spark, f"{feat}/state").features
+    return tuning.cross_validation(spark.read.parquet(f"{feat}/splits"), features, st._boost(SETTINGS), SETTINGS,
+                                   _store(spark).tracker)
+
+
+def hyperparam_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trial of the seeded search with its parameters and loss; the best one is marked."""
     feat = _feat(spark, tables_dir)
-    state = st.FeatureState.load(spark, f"{feat}/state")
-    table = spark.read.parquet(f"{feat}/splits")
-    train = training.prepare(table.where(F.col("split") == "train"), state.features, ROLES.target).cache()
-    val = training.prepare(table.where(F.col("split") == "validation"), state.features, ROLES.target)
-    prep = training.feature_pipeline(train, state.features)
-    tv, vv = prep.transform(train).cache(), prep.transform(val).cache()
-    trials = training.run_search(tv, vv, st._boost(SETTINGS), training.search_candidates(n_trials, SETTINGS.seed),
-                                 SETTINGS.search_patience)
-    best = min((t for t in trials if t["loss"] is not None), key=lambda t: (t["loss"], t["trial"]))
-    rows = [(t["trial"], t["learning_rate"], t["max_depth"], t["subsample"], t["loss"], t is best) for t in trials]
-    return spark.createDataFrame(rows, "trial int, learning_rate double, max_depth int, subsample double, "
-                                       "loss double, is_best boolean")
+    trials = st.search_stage(spark, feat, _store(spark))
+    best = tuning.best_trial(trials)
+    return trials.select("trial", "learning_rate", "max_depth", "subsample", "loss",
+                         (F.col("trial") == best["trial"]).alias("is_best"))
+
+
+def train_tuned_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training stage with search and cross-validation on: every score that it reports."""
+    settings = dataclasses.replace(SETTINGS, search_enabled=True, cv_enabled=True)
+    train = st.train_stage(spark, _feat(spark, tables_dir), _store(spark), settings)
+    return spark.read.parquet(f"{train}/report")
 
 
 def reproduce_all_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run load, preprocess, features, training and evaluation; return the final test report."""
     outs = st.run_all(spark, tables_dir)
     return st.test_report(spark, outs["evaluate"])
-
-
-def test_scores(spark: SparkSession, eval_out: str) -> DataFrame:
-    """Scored test rows written by the evaluation stage."""
-    return ev.scored_rows(spark.read.parquet(f"{eval_out}/scores"))

@@ -29,6 +29,7 @@ from ..session import is_local, local_path, path_exists, work_dir
 from ..sources import intake
 from ..sources.tables import read_table, table_path, write_splits, write_table
 from ..sources.tracker import Tracker
+from . import tuning
 
 DONE = "_STAGE_DONE"
 
@@ -328,9 +329,19 @@ def _boost(settings: Settings) -> training.BoostSettings:
     return training.BoostSettings(settings.max_rounds, settings.learning_rate, settings.max_depth, settings.seed)
 
 
+def search_stage(spark: SparkSession, feat_out: str, store: StageStore, settings: Settings = SETTINGS) -> DataFrame:
+    """All search trials; those of an earlier or stopped run with the same settings are kept."""
+    fp = fingerprint("search", feat_out, _settings(settings, "max_rounds", "search_trials", "search_patience", "seed"))
+    state = FeatureState.load(spark, f"{feat_out}/state")
+    return tuning.search(spark, spark.read.parquet(f"{feat_out}/splits"), state.features, _boost(settings), settings,
+                         f"{store.path('search', fp)}/trials", store.tracker)
+
+
 def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings: Settings = SETTINGS) -> str:
+    """Fit the model with early stopping; search parameters and cross-validate first where the settings say so."""
     conf = _settings(settings, "max_rounds", "learning_rate", "max_depth", "patience", "seed")
-    fp = fingerprint("train", feat_out, conf)
+    switches = _settings(settings, "search_enabled", "search_trials", "search_patience", "cv_enabled", "cv_folds")
+    fp = fingerprint("train", feat_out, conf, settings.default_threshold, switches)
 
     def body(out: str) -> dict:
         state = FeatureState.load(spark, f"{feat_out}/state")
@@ -340,7 +351,15 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
         prep = training.feature_pipeline(train, state.features)
         train_vec = prep.transform(train).cache()
         val_vec = prep.transform(val).cache()
-        res = training.fit_early_stopping(train_vec, val_vec, _boost(settings), settings.patience)
+        boost, report = _boost(settings), []
+        if settings.search_enabled:
+            best = tuning.best_trial(search_stage(spark, feat_out, store, settings))
+            boost = boost.override(best)
+            report.append(("search", "best_auc", -best["loss"]))
+        if settings.cv_enabled:
+            folds = tuning.cross_validation(table, state.features, boost, settings, store.tracker).first()
+            report += [("cross_validation", "auc_mean", folds["mean_auc"]), ("cross_validation", "auc_std", folds["std_auc"])]
+        res = training.fit_early_stopping(train_vec, val_vec, boost, settings.patience)
         prep.write().overwrite().save(f"{out}/prep")
         res.model.write().overwrite().save(f"{out}/model")
         names = training.assembled_names(prep)
@@ -354,10 +373,14 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
         metrics = ev.metrics_with_auc(scored.select("split", F.col(training.LABEL).cast("int").alias("y"), "score"),
                                       ["split"], settings.default_threshold, "y", "score")
         metrics.coalesce(1).write.mode("overwrite").json(f"{out}/train_metrics")
-        params = {"best_round": res.best_round, "n_trees": res.best_round + 1, **conf}
+        report += [(row["split"], name, row[name]) for row in metrics.collect()
+                   for name in ("accuracy", "precision", "recall", "f1", "auc")]
+        spark.createDataFrame(report, "section string, metric string, value double").coalesce(1).write.mode(
+            "overwrite").parquet(f"{out}/report")
+        params = {**conf, **dataclasses.asdict(boost), "best_round": res.best_round, "n_trees": res.best_round + 1}
         spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").json(
             f"{out}/best_params")
-        _log_training(store.tracker, settings, fp, state.features, metrics, f"{out}/curve", res.best_round)
+        _log_training(store.tracker, settings, boost, fp, state.features, metrics, f"{out}/curve", res.best_round)
         for df in (train, val, train_vec, val_vec):
             df.unpersist()
         return {"best_round": res.best_round}
@@ -366,15 +389,15 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
     return out
 
 
-def _log_training(tracker: Tracker, settings: Settings, fp: str, features: list[str], metrics: DataFrame,
+def _log_training(tracker: Tracker, settings: Settings, boost: training.BoostSettings, fp: str, features: list[str], metrics: DataFrame,
                   curve_path: str, best_round: int) -> None:
     """One tracked run: settings as dotted-key parameters, train and validation metrics, the loss curve."""
     run_id = tracker.start_run(settings.experiment, "train", tags={"stage": "train", "fingerprint": fp})
     try:
         tracker.log_params(run_id, {
             "model": {"type": "gbt", "hyperparameters": {"gbt": {
-                "iterations": settings.max_rounds, "learning_rate": settings.learning_rate,
-                "max_depth": settings.max_depth, "early_stopping_rounds": settings.patience}}},
+                "iterations": boost.max_rounds, "learning_rate": boost.learning_rate, "subsample": boost.subsample,
+                "max_depth": boost.max_depth, "early_stopping_rounds": settings.patience}}},
             "features": {"categorical_encoding": {"method": settings.encoding},
                          "numerical_scaling": {"method": settings.scaling},
                          "feature_selection": {"top_k": settings.top_k, "method": settings.selection_method}},

@@ -59,6 +59,17 @@ class Tracker:
         self._append([(run_id, "tag", k, v) for k, v in flatten(tags or {}).items()], PARAMS_SCHEMA, "run_params")
         return run_id
 
+    def log_finished_runs(self, experiment: str, parent_run_id: str, runs: list[tuple[str, dict, dict]]) -> None:
+        """Many finished child runs of (name, parameters, metrics) in one write per table."""
+        now, stamp = int(time.time() * 1000), datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        named = [(uuid.uuid4().hex, *run) for run in runs]
+        self._append([(i, "param", k, v) for i, _, params, _ in named for k, v in flatten(params).items()],
+                     PARAMS_SCHEMA, "run_params")
+        self._append([(i, k, float(v), 0, stamp) for i, _, _, metrics in named for k, v in metrics.items()
+                      if _finite_number(v)], METRICS_SCHEMA, "run_metrics")
+        self._append([(i, experiment, name, parent_run_id, "FINISHED", now, now, now) for i, name, _, _ in named],
+                     RUNS_SCHEMA, "runs")
+
     def log_params(self, run_id: str, params: dict, prefix: str = "") -> None:
         rows = [(run_id, "param", k, v) for k, v in flatten(params, prefix).items()]
         self._append(rows, PARAMS_SCHEMA, "run_params")

@@ -1,4 +1,4 @@
-"""Mechanics of cross-validation, search candidates and approximate profiles on small inputs."""
+"""Search candidates and approximate profiles on small inputs."""
 
 from __future__ import annotations
 
@@ -13,16 +13,6 @@ from tabspark.sources.tables import read_table
 FEATURES = ["age", "disbursement", "income", "credit_score", "employment_length"]
 
 
-def test_cross_validate_mechanics(spark, sf0001):
-    apps = read_table(spark, sf0001, "applications")
-    folds = splitting.kfold(apps, "target", 3, 42, True)
-    small = training.BoostSettings(max_rounds=3, max_depth=3)
-    res = training.cross_validate(spark, apps, FEATURES, "target", folds, small, 3)
-    assert sorted(r[0] for r in res) == [0, 1, 2]
-    assert sum(r[1] for r in res) == apps.count()
-    assert all(r[2] is None or 0.0 <= r[2] <= 1.0 for r in res)
-
-
 def test_search_candidates_seeded_and_bounded():
     a = training.search_candidates(20, 42)
     assert a == training.search_candidates(20, 42)
