@@ -7,6 +7,7 @@ reused) and returns the table a user would inspect.
 from __future__ import annotations
 
 import dataclasses
+import json
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -113,21 +114,23 @@ def predict_proba_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_io_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every row with the model as trained and as reloaded from its saved folder."""
+    """Score every row with a model before it is saved, and as loaded again by its experiment's name.
+
+    The model is fitted here, up to the best round that early stopping found.
+    """
     feat, train = _train(spark, tables_dir)
-    apps = read_table(spark, tables_dir, "applications")
-    state = st.FeatureState.load(spark, f"{feat}/state")
-    prep, model = st.load_model(spark, train)
-    rows = state.transform(apps).select("app_id", *[training.finite_or_null(F.col(f"`{f}`")).alias(f)
-                                                     for f in state.features])
-    vec = prep.transform(rows)
-    saved = training.probability(model.transform(vec), "score_saved").drop("rawPrediction", "probability",
-                                                                          "prediction")
-    copy = st.scratch(spark, "model_copy")
-    model.write().overwrite().save(copy)
-    reloaded = training.GBTClassificationModel.load(copy)
-    both = training.probability(reloaded.transform(saved), "score_loaded")
-    return both.select("app_id", "score_saved", "score_loaded")
+    store, state = _store(spark), st.FeatureState.load(spark, f"{feat}/state")
+    params = json.loads(spark.read.json(f"{train}/best_params").first()["params"])
+    taught = training.prepare(spark.read.parquet(f"{feat}/splits").where(F.col("split") == "train"), state.features, ROLES.target)
+    prep = training.feature_pipeline(taught, state.features)
+    model = training.fit_boosted(prep.transform(taught).cache(), st._boost(SETTINGS), params["n_trees"])
+
+    rows = state.transform(read_table(spark, tables_dir, "applications")).select(
+        "app_id", *[training.finite_or_null(F.col(f"`{f}`")).alias(f) for f in state.features])
+    fitted = training.score(prep, model, rows, "score_saved").select("app_id", "score_saved", *state.features)
+    st.save_model(store, SETTINGS.experiment, st.scratch(spark, "models"), prep, model, params)
+    loaded = st.load_model(spark, st.newest_model(store, SETTINGS.experiment))
+    return training.score(*loaded, fitted, "score_loaded").select("app_id", "score_saved", "score_loaded")
 
 
 def train_gbt_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from ..sources.tracker import Tracker
 from . import tuning
 
 DONE = "_STAGE_DONE"
+MODEL_VERSIONS = "experiment string, version bigint, path string"
 
 
 class StageStore:
@@ -360,10 +361,6 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
             folds = tuning.cross_validation(table, state.features, boost, settings, store.tracker).first()
             report += [("cross_validation", "auc_mean", folds["mean_auc"]), ("cross_validation", "auc_std", folds["std_auc"])]
         res = training.fit_early_stopping(train_vec, val_vec, boost, settings.patience)
-        prep.write().overwrite().save(f"{out}/prep")
-        res.model.write().overwrite().save(f"{out}/model")
-        names = training.assembled_names(prep)
-        training.importances(spark, res.model, names).write.mode("overwrite").parquet(f"{out}/importances")
         curve = [(i, res.train_losses[i], res.val_losses[i], i == res.best_round)
                  for i in range(len(res.val_losses))]
         spark.createDataFrame(curve, "round int, train_logloss double, val_logloss double, is_best boolean") \
@@ -378,8 +375,7 @@ def train_stage(spark: SparkSession, feat_out: str, store: StageStore, settings:
         spark.createDataFrame(report, "section string, metric string, value double").coalesce(1).write.mode(
             "overwrite").parquet(f"{out}/report")
         params = {**conf, **dataclasses.asdict(boost), "best_round": res.best_round, "n_trees": res.best_round + 1}
-        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").json(
-            f"{out}/best_params")
+        save_model(store, settings.experiment, out, prep, res.model, params)
         _log_training(store.tracker, settings, boost, fp, state.features, metrics, f"{out}/curve", res.best_round)
         for df in (train, val, train_vec, val_vec):
             df.unpersist()
@@ -436,6 +432,28 @@ def _log_evaluation(tracker: Tracker, settings: Settings, fp: str, summary: Data
         raise
 
 
+def save_model(store: StageStore, experiment: str, out: str, prep: PipelineModel, model: GBTClassificationModel,
+               params: dict) -> None:
+    """Save a model with its importances and best parameters, as the newest version of an experiment."""
+    prep.write().overwrite().save(f"{out}/prep")
+    model.write().overwrite().save(f"{out}/model")
+    training.importances(store.spark, model, training.assembled_names(prep)).write.mode("overwrite").parquet(
+        f"{out}/importances")
+    store.spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").json(
+        f"{out}/best_params")
+    store.spark.createDataFrame([(experiment, time.time_ns(), out)], MODEL_VERSIONS).coalesce(1).write.mode("append").parquet(
+        f"{store.root}/models")
+
+
+def newest_model(store: StageStore, experiment: str) -> str:
+    """The folder of the model that was saved last under an experiment name."""
+    versions = store.spark.read.schema(MODEL_VERSIONS).parquet(f"{store.root}/models")
+    newest = versions.where(F.col("experiment") == experiment).orderBy(F.desc("version")).first()
+    if newest is None:
+        raise ValueError(f"no model was saved for {experiment!r}")
+    return newest["path"]
+
+
 def load_model(spark: SparkSession, train_out: str) -> tuple[PipelineModel, GBTClassificationModel]:
     return PipelineModel.load(f"{train_out}/prep"), GBTClassificationModel.load(f"{train_out}/model")
 
@@ -468,12 +486,13 @@ def evaluate_stage(spark: SparkSession, feat_out: str, train_out: str, store: St
         scored = training.score(prep, model, rows, "y_pred_proba").select(ROLES.key, "y_true", "y_pred_proba")
         scored.write.mode("overwrite").parquet(f"{out}/scores")
         scored = spark.read.parquet(f"{out}/scores")
-        ev.evaluation_summary(scored).coalesce(1).write.mode("overwrite").json(f"{out}/test_metrics")
+        ev.evaluation_summary(scored, default_threshold=settings.default_threshold).coalesce(1).write.mode("overwrite").json(f"{out}/test_metrics")
         _log_evaluation(store.tracker, settings, fp, spark.read.json(f"{out}/test_metrics"))
         table = ev.prediction_table(scored)
         write_table(table, f"{out}/predictions.csv", "csv")
         ev.confusion_matrix(scored, threshold=settings.default_threshold).write.mode("overwrite").parquet(
             f"{out}/confusion")
+        ev.classification_report(scored).write.mode("overwrite").parquet(f"{out}/classification_report")
         ev.roc_curve(scored).write.mode("overwrite").parquet(f"{out}/roc")
         ev.pr_curve(scored).write.mode("overwrite").parquet(f"{out}/pr")
         ev.threshold_sweep(scored).write.mode("overwrite").parquet(f"{out}/threshold_analysis")

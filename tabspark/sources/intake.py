@@ -40,11 +40,12 @@ FILE_SCHEMA = T.StructType([
 ])
 LABEL = "target"
 DATE = "the_date"
+KEY = "abs_customer"
 
 _LINE_BREAK = r"\r?\n"
 
-STATUS_ORDER = ("empty", "no_rows", "parse_error", "bad_label", "bad_date", "ok")
-READABLE = ("bad_label", "bad_date", "ok")
+STATUS_ORDER = ("empty", "no_rows", "parse_error", "bad_label", "bad_date", "missing_column", "ok")
+READABLE = ("bad_label", "bad_date", "missing_column", "ok")
 
 
 def _unquote(f: Column) -> Column:
@@ -128,6 +129,7 @@ def parse_files(files: DataFrame, schema: T.StructType = FILE_SCHEMA) -> DataFra
               .when(F.col("__too_wide"), "parse_error")
               .when(bad_label, "bad_label")
               .when(bad_date, "bad_date")
+              .when(~(F.array_contains("__header", DATE) & F.array_contains("__header", KEY)), "missing_column")
               .otherwise("ok"))
     n_null = F.aggregate("rows", F.lit(0).cast("long"),
                          lambda acc, r: acc + F.size(F.filter(r, lambda v: v.isNull())))

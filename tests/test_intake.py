@@ -110,3 +110,14 @@ def test_fields_with_many_doubled_quotes(spark):
     df = spark.createDataFrame([(f'a,"{field}",,"b,c"',)], "line string")
     got = df.select(intake.split_fields(F.col("line")).alias("f")).first().f
     assert got == ["a", '"' * 20_000 + ", x", None, "b,c"]
+
+
+def test_files_without_a_role_column_are_rejected(spark):
+    # Made-up files.
+    files = [(1, "the_date,target\n2024-01-01,0\n2024-01-02,1\n"), (2, "abs_customer,target\nx,0\ny,1\n"),
+             (3, "the_date,abs_customer,target\n2024-01-01,x,0\n2024-01-02,y,1\n")]
+    frame = spark.createDataFrame(files, "file_id long, content string").selectExpr(
+        "file_id", "'f' file_name", "timestamp_ntz'2024-01-01' received_at", "content")
+    accepted, status = intake.load_files(frame)
+    assert {r["file_id"]: r["status"] for r in status.collect()} == {1: "missing_column", 2: "missing_column", 3: "ok"}
+    assert {r["file_id"] for r in accepted.collect()} == {3}

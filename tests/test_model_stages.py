@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabspark.plans import stages as st
+from tabspark.roles import SETTINGS
 from tabspark.sources.tables import read_table
 
 
@@ -69,3 +72,23 @@ def test_stream_scores_equal_batch_scores(spark, sf0001, staged, tmp_path):
     got = sj.read_output(spark, out, "scores")
     want = scorer(apps)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_newest_model_is_found_by_experiment_name(spark, staged):
+    store, outs = staged
+    assert st.newest_model(store, "credit_default") == outs["train"]
+    prep, model = st.load_model(spark, outs["train"])
+    st.save_model(store, "credit_default", f"{store.root}/copy", prep, model, {"n_trees": model.getNumTrees})
+    assert st.newest_model(store, "credit_default") == f"{store.root}/copy"
+    assert spark.read.parquet(f"{store.root}/copy/importances").count() == len(prep.stages[-1].getInputCols())
+    with pytest.raises(ValueError, match="no model"):
+        st.newest_model(store, "other")
+
+
+def test_evaluation_uses_the_threshold_of_the_settings(spark, staged):
+    store, outs = staged
+    settings = dataclasses.replace(SETTINGS, default_threshold=0.2)
+    out = st.evaluate_stage(spark, outs["features"], outs["train"], store, settings)
+    summary = {r["threshold_kind"]: r["threshold"] for r in spark.read.json(f"{out}/test_metrics").collect()}
+    assert summary["default"] == 0.2
+    assert spark.read.parquet(f"{out}/classification_report").count() > 0
