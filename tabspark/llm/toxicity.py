@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -22,31 +22,35 @@ from tabspark.llm.common import letter_words, read_table
 
 MAX_TRAINING_ROWS = 200_000
 PRIOR_WORDS = 100.0
-CERTAINTY = 3.0
 DRIFT = 0.2
 THRESHOLD = 0.7
-MAX_EVIDENCE = 60.0
+LEAST_ODDS = 1.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word weights, the decay rate of chance segment scores, and the logistic curve from evidence to probability."""
+    """Word weights, the decay rate of chance segment scores, and the logistic curve from evidence to probability.
+
+    ``drift`` is what any other word costs a segment.
+    """
 
     weights: dict[bytes, float]
     rate: float
     slope: float = 1.0
     intercept: float = 0.0
+    drift: float = DRIFT
 
     def passages(self, text: str | None) -> list[tuple[int, int, float]]:
         """Significant segments as (first word, end word, evidence)."""
         words = letter_words(text)
         get = self.weights.get
-        scores = [get(w, -DRIFT) for w in words]
+        scores = [get(w, -self.drift) for w in words]
         chance = math.log(max(2, len(words)))
         return [(a, b, e) for a, b, s in maximal_segments(scores) if (e := self.rate * s - chance) > 0]
 
     def evidence(self, text: str | None) -> float:
-        return min(MAX_EVIDENCE, sum(e for _, _, e in self.passages(text)))
+        """The summed evidence of all significant segments, on a log scale."""
+        return math.log1p(sum(e for _, _, e in self.passages(text)))
 
     def probability(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-(self.slope * self.evidence(text) + self.intercept)))
@@ -78,18 +82,23 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
-    """Documents per word and label."""
+    """Documents per word and label, and how often clean documents use the word."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter(), Counter()
+        clean, toxic, uses = Counter(), Counter(), Counter()
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[int(toxic)].update(set(letter_words(text)))
-        words = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"word": words, "clean": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
+            for text, label in zip(batch["text"], batch["toxic"]):
+                words = letter_words(text)
+                (toxic if label else clean).update(set(words))
+                if not label:
+                    uses.update(words)
+        words = list(clean.keys() | toxic.keys())
+        yield pd.DataFrame({"word": words} | {name: [c[w] for w in words] for name, c in (
+            ("clean", clean), ("toxic", toxic), ("uses", uses))})
 
-    return labelled.select("text", "toxic").mapInPandas(count, "word binary, clean long, toxic long").groupBy(
-        "word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return labelled.select("text", "toxic").mapInPandas(
+        count, "word binary, clean long, toxic long, uses long").groupBy("word").agg(
+        *[F.sum(c).alias(c) for c in ("clean", "toxic", "uses")])
 
 
 def _decay_rate(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -104,12 +113,13 @@ def _decay_rate(scores: np.ndarray, shares: np.ndarray) -> float:
 
 
 def _logistic(evidence: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton steps on binned counts, lightly regularised."""
+    """Slope and intercept by Newton steps of bounded length on binned counts, lightly regularised."""
     x, beta = np.stack([evidence, np.ones_like(evidence)]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(beta @ x, -30, 30)))
         gradient = x @ (toxic - (toxic + clean) * p) - 0.01 * beta
-        beta = beta + np.linalg.solve((x * ((toxic + clean) * p * (1 - p))) @ x.T + 0.01 * np.eye(2), gradient)
+        step = np.linalg.solve((x * ((toxic + clean) * p * (1 - p))) @ x.T + 0.01 * np.eye(2), gradient)
+        beta = beta + step / max(1.0, float(np.abs(step).max()))
     return max(0.0, float(beta[0])), float(beta[1])
 
 
@@ -133,21 +143,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     prior = share * PRIOR_WORDS * 0.01 + 0.1
     toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(toxic / (n_toxic + 1 - F.col("toxic") + prior)) - F.log(clean / (n_clean + 1 - F.col("clean") + prior))
-    error = F.sqrt(1 / toxic + 1 / clean)
-    # A word's log-odds can reach this certainty only with several documents, which bounds the kept words.
-    kept = _word_counts(labelled).where(F.col("clean") + F.col("toxic") >= 4).select(
-        "word", odds.alias("odds"), (odds / error).alias("z"), (F.col("clean") / n_clean).alias("share")).where(
-        (F.col("z") > CERTAINTY) | ((F.col("z") > 1.5) & (F.col("odds") > 4))).toPandas()
+    counts = _word_counts(labelled).checkpoint()
+    n_words, n_uses = counts.agg(F.count("*"), F.sum("uses")).first()
+    # Chernoff's bound on the chance that a word without meaning is in so many toxic documents. Among all words
+    # of the vocabulary, less than one is expected to pass, however large it grows.
+    base, found = n_toxic / (n_clean + n_toxic), F.col("toxic") + F.col("clean")
+    log_chance = -F.col("toxic") * F.log(F.col("toxic") / found / base) - F.coalesce(
+        F.col("clean") * F.log(F.nullif(F.col("clean"), F.lit(0)) / found / (1 - base)), F.lit(0.0))
+    kept = counts.where(F.col("toxic") > base * found).where(log_chance < -math.log(max(2, n_words))).select(
+        "word", odds.alias("odds"), (F.col("uses") / max(1, n_uses or 0)).alias("share")).where(F.col("odds") > LEAST_ODDS).toPandas()
     weights = {bytes(w): float(o) for w, o in zip(kept["word"], kept["odds"])}
     if not weights:
         return ToxicityModel({}, 1.0, 0.0, math.log(n_toxic / n_clean))
-    shares = np.maximum(kept["share"].to_numpy(), 0.5 / n_clean) / 100
-    rate = _decay_rate(np.append(kept["odds"].to_numpy(), -DRIFT), np.append(shares, max(0.0, 1 - shares.sum())))
-    model = ToxicityModel(weights, rate)
+    shares = np.maximum(kept["share"].to_numpy(), 0.5 / max(1, n_uses or 0))
+    others = max(1e-9, 1 - shares.sum())
+    # Clean text must lose on average, or chance segments would grow with its length.
+    drift = max(DRIFT, 2 * float((shares * kept["odds"]).sum()) / others)
+    rate = _decay_rate(np.append(kept["odds"].to_numpy(), -drift), np.append(shares, others))
+    model = ToxicityModel(weights, rate, drift=drift)
     bins = labelled.select("toxic", F.round(_of_text(model.evidence)("text"), 1).alias("e")).groupBy("e").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
     slope, intercept = _logistic(*(bins[c].to_numpy(float) for c in ("e", "toxic", "clean")))
-    return ToxicityModel(weights, rate, slope, intercept)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _of_text(score):

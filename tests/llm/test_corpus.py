@@ -156,6 +156,17 @@ def test_toxic_rows_go_and_clean_rows_stay(spark):
     assert toxicity.drop_toxic(docs, labels.where("false")).count() == len(rows)
 
 
+def test_a_large_vocabulary_of_common_words_keeps_toxic_texts_apart(spark):
+    # Made-up rows: thousands of words that mean nothing, and one passage that marks toxic texts.
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 200) % 50_000) for _ in range(1500)]
+    rows = [(i, t + " you vile rotten fool go away" * (i % 10 == 0), int(i % 10 == 0)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic").where("doc_id < 1000"))
+    got = [model.probability(text) >= toxicity.THRESHOLD for _, text, _ in rows[1000:]]
+    assert got == [bool(toxic) for *_, toxic in rows[1000:]]
+
+
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=40))
 def test_tree_packs_like_plain_first_fit_decreasing(lengths):
     bins, offsets = packing.first_fit_decreasing(np.array(lengths), 20)
