@@ -55,7 +55,8 @@ class LineRuns:
         self.levels[level].append(name)
 
     def _merged(self, names: list[str]) -> DataFrame:
-        rows = self.spark.read.parquet(*[f"{self.folder}/{n}" for n in names])
+        schema = self.spark.table(names[0]).schema  # runs without rows have no files to read it from
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.folder}/{n}" for n in names])
         return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def _forget(self, names: list[str]) -> None:
