@@ -127,7 +127,9 @@ def model_io_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = state.transform(read_table(spark, tables_dir, "applications")).select(
         "app_id", *[training.finite_or_null(F.col(f"`{f}`")).alias(f) for f in state.features])
-    fitted = training.score(prep, model, rows, "score_saved").select("app_id", "score_saved", *state.features)
+    # Scoring fills missing values in, so the second model gets the inputs as they were.
+    rows = rows.withColumn("inputs", F.struct(*[F.col(f"`{f}`") for f in state.features]))
+    fitted = training.score(prep, model, rows, "score_saved").select("app_id", "score_saved", "inputs.*")
     st.save_model(store, SETTINGS.experiment, st.scratch(spark, "models"), prep, model, params)
     loaded = st.load_model(spark, st.newest_model(store, SETTINGS.experiment))
     return training.score(*loaded, fitted, "score_loaded").select("app_id", "score_saved", "score_loaded")
