@@ -1,6 +1,6 @@
 """Numeric scalers fitted on one table and applied to any table.
 
-Fitting is one aggregate over all columns; the statistics are a handful of
+Fitting is one aggregate over all columns (exact quartiles take a few passes); the statistics are a handful of
 numbers per column, applied as literals in a projection. NaN and infinities
 are treated as missing: ignored when fitting, null in the output.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import finite_or_null
 from ..session import path_exists
+from .quantiles import exact_quantiles, finite_values
 
 METHODS = ("standard", "minmax", "robust", "robust_approx", "none")
 
@@ -57,6 +58,12 @@ def _nonzero(x):
     return 1.0 if x is None or x == 0 else float(x)
 
 
+def _center_and_range(quartiles: list[float] | None) -> tuple[float, float]:
+    if quartiles is None or quartiles[1] is None:
+        return 0.0, 1.0
+    return float(quartiles[1]), _nonzero(quartiles[2] - quartiles[0])
+
+
 def fit_scaler(df: DataFrame, columns: list[str], method: str = "standard",
                accuracy: int = 10000) -> ScalerModel:
     """Fit a scaler: standard (mean, population std), minmax, robust (exact interpolated
@@ -68,6 +75,9 @@ def fit_scaler(df: DataFrame, columns: list[str], method: str = "standard",
         raise ValueError(f"unknown scaling method {method!r}; use one of {METHODS}")
     if method == "none" or not columns:
         return ScalerModel("none", {})
+    if method == "robust":
+        quartiles = exact_quantiles(finite_values(df, columns), [0.25, 0.5, 0.75])
+        return ScalerModel(method, {c: _center_and_range(quartiles.get(c)) for c in columns})
     aggs = []
     for i, c in enumerate(columns):
         v = finite_or_null(F.col(f"`{c}`"))
@@ -75,8 +85,6 @@ def fit_scaler(df: DataFrame, columns: list[str], method: str = "standard",
             aggs += [F.avg(v).alias(f"a{i}"), F.stddev_pop(v).alias(f"b{i}")]
         elif method == "minmax":
             aggs += [F.min(v).alias(f"a{i}"), F.max(v).alias(f"b{i}")]
-        elif method == "robust":
-            aggs.append(F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"))
         else:
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     row = df.agg(*aggs).first()
@@ -88,11 +96,7 @@ def fit_scaler(df: DataFrame, columns: list[str], method: str = "standard",
             lo, hi = row[f"a{i}"], row[f"b{i}"]
             stats[c] = (lo if lo is not None else 0.0, _nonzero(None if lo is None else hi - lo))
         else:
-            q = row[f"q{i}"]
-            if q is None or q[1] is None:
-                stats[c] = (0.0, 1.0)
-            else:
-                stats[c] = (float(q[1]), _nonzero(q[2] - q[0]))
+            stats[c] = _center_and_range(row[f"q{i}"])
     return ScalerModel(method, stats)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import finite_or_null
+from .quantiles import quantile_table
 
 N_BINS = 10
 
@@ -64,8 +65,7 @@ def mutual_information(df: DataFrame, features: list[str], label: str = "target"
     """
     long = _long(df, features, label)
     qs = [i / n_bins for i in range(1, n_bins)]
-    cuts = long.groupBy("feature").agg(F.percentile("x", qs).alias("__cuts"))
-    binned = long.join(F.broadcast(cuts), "feature").withColumn(
+    binned = long.join(F.broadcast(quantile_table(long, qs)), "feature").withColumn(
         "__bin", F.size(F.filter("__cuts", lambda c: c < F.col("x"))))
     joint = binned.groupBy("feature", "__bin", "__y").agg(F.count(F.lit(1)).alias("nby"))
     nb = joint.groupBy("feature", "__bin").agg(F.sum("nby").alias("nb"))

@@ -1,8 +1,9 @@
 """Stand-in applicant rows and labels with the demo distributions, for smoke runs.
 
-Draws are seeded hash uniforms of a row id or of the row's values, so the same
-seed gives the same rows on any cluster layout, and generation is a narrow
-projection over ``spark.range`` that scales with the requested row count.
+Draws are seeded hash uniforms of a row id, or of the row's values and its number
+among equal rows, so the same seed gives the same rows on any cluster layout.
+Generation is a narrow projection over ``spark.range``; labels and blanks cost
+one shuffle, which counts equal rows.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ MARITAL_STATUS = ("Single", "Married", "Divorced")
 BASE_RATE = 0.1
 START_DATE = "2023-01-01"
 DAY_WRAP = 1000
+COPIES_PER_RUN = 10_000
 
 
 def _normal(seed: int, tag: str, key: Column) -> Column:
@@ -56,6 +58,21 @@ def synth_credit(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
     )
 
 
+def number_copies(df: DataFrame) -> DataFrame:
+    """Adds ``__copy``, which numbers equal rows from 0, however they are spread.
+
+    Equal rows are counted and then written out again; those of a large group
+    are dealt over many tasks in runs.
+    """
+    counted = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("__n"))
+    few = counted.where(F.col("__n") <= COPIES_PER_RUN).withColumn("__run", F.lit(0).cast("long"))
+    many = counted.where(F.col("__n") > COPIES_PER_RUN).withColumn(
+        "__run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__n") - 1) / COPIES_PER_RUN))))
+    first = F.col("__run") * COPIES_PER_RUN
+    copies = F.sequence(first, F.least(F.col("__n"), first + COPIES_PER_RUN) - 1)
+    return few.union(many.repartition("__run")).withColumn("__copy", F.explode(copies)).drop("__n", "__run")
+
+
 def risk_probability(age: Column, credit_score: Column, income: Column) -> Column:
     """0.1 x age, score and income factors, clipped to [0.01, 0.95]; a missing input's factor is 1."""
     a = nan_to_null(age.cast("double"))
@@ -70,9 +87,12 @@ def risk_probability(age: Column, credit_score: Column, income: Column) -> Colum
 def risk_label(df: DataFrame, seed: int = 42, out_p: str = "p", out_label: str = "label") -> DataFrame:
     """Add the default probability and a 0/1 label drawn from it, one draw per row (repeated rows draw each)."""
     p = risk_probability(F.col("age"), F.col("credit_score"), F.col("income"))
-    return df.withColumn(out_p, p).withColumn(out_label, (F.rand(seed) < F.col(out_p)).cast("int"))
+    draw = hash_uniform(seed, "label", *[F.col(f"`{c}`") for c in df.columns], "__copy")
+    return number_copies(df).withColumns({out_p: p, out_label: (draw < p).cast("int")}).drop("__copy")
 
 
 def inject_nulls(df: DataFrame, columns: list[str], rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Blank each named column independently with probability ``rate``; NaN becomes null."""
-    return df.withColumns({c: F.when(F.rand(seed + i) >= rate, nan_to_null(F.col(c))) for i, c in enumerate(columns, 1)})
+    row = [*[F.col(f"`{c}`") for c in df.columns], "__copy"]
+    return number_copies(df).withColumns({
+        c: F.when(hash_uniform(seed, f"blank:{c}", *row) >= rate, nan_to_null(F.col(c))) for c in columns}).drop("__copy")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import finite_or_null, nan_to_null
+from ..operators.quantiles import quantile_table
 from ..roles import NUMERIC_COLUMNS, ROLES
 from ..sources.tables import read_table
 from . import stages as st
@@ -46,8 +47,7 @@ def population_stability(rows: DataFrame, features: list[str], split_col: str =
     long = (rows.where(F.col(split_col).isin(base, other))
             .select(F.col(split_col).alias("__side"), F.explode(F.array(*parts)).alias("__kv"))
             .select("__side", "__kv.*"))
-    cuts = long.where((F.col("__side") == base) & F.col("x").isNotNull()).groupBy("feature").agg(
-        F.percentile("x", DECILES).alias("__cuts"))
+    cuts = quantile_table(long.where(F.col("__side") == base), DECILES)
     binned = long.join(F.broadcast(cuts), "feature", "left").withColumn(
         "__bin", F.when(F.col("x").isNull(), F.lit(-1)).otherwise(
             F.size(F.filter("__cuts", lambda c: c < F.col("x")))))

@@ -48,6 +48,16 @@ def test_inject_nulls_rate(spark, sf001):
         assert abs(blanked - 0.05 * before) <= 4 * math.sqrt(before * 0.05 * 0.95)
 
 
+def test_draws_do_not_depend_on_the_layout(spark, monkeypatch):
+    monkeypatch.setattr(synthetic, "COPIES_PER_RUN", 100)
+    rows = spark.range(3000).selectExpr("double(if(id < 1000, 30, id % 70)) age", "600D credit_score", "2e4 income")
+    for draw in (lambda df: synthetic.risk_label(df, 7), lambda df: synthetic.inject_nulls(df, ["age", "income"], 0.3, 7)):
+        one, other = draw(rows.coalesce(1)), draw(rows.repartition(7))
+        assert one.count() == 3000 and one.exceptAll(other).count() == 0
+    ones = synthetic.risk_label(rows, 7).where("age = 30").agg(F.avg("label")).first()[0]
+    assert abs(ones - 0.18) < 0.05  # equal rows draw each
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_csv_round_trip(spark, request, which):
     tables = request.getfixturevalue(which)
