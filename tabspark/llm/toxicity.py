@@ -25,6 +25,7 @@ PRIOR_WORDS = 100.0
 DRIFT = 0.2
 THRESHOLD = 0.7
 LEAST_ODDS = 1.0
+MOST_COUNTED = 100_000
 
 
 @dataclass(frozen=True)
@@ -82,19 +83,31 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
-    """Documents per word and label, and how often clean documents use the word."""
+    """Documents per word and label, and how often clean documents use the word.
+
+    A task hands its counts over whenever it holds ``MOST_COUNTED`` words, so its memory doesn't grow with its texts.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         clean, toxic, uses = Counter(), Counter(), Counter()
+
+        def counted() -> pd.DataFrame:
+            words = list(clean.keys() | toxic.keys())
+            rows = pd.DataFrame({"word": words} | {name: [c[w] for w in words] for name, c in (
+                ("clean", clean), ("toxic", toxic), ("uses", uses))})
+            for counter in (clean, toxic, uses):
+                counter.clear()
+            return rows
+
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
                 words = letter_words(text)
                 (toxic if label else clean).update(set(words))
                 if not label:
                     uses.update(words)
-        words = list(clean.keys() | toxic.keys())
-        yield pd.DataFrame({"word": words} | {name: [c[w] for w in words] for name, c in (
-            ("clean", clean), ("toxic", toxic), ("uses", uses))})
+                if len(clean) + len(toxic) > MOST_COUNTED:
+                    yield counted()
+        yield counted()
 
     return labelled.select("text", "toxic").mapInPandas(
         count, "word binary, clean long, toxic long, uses long").groupBy("word").agg(
