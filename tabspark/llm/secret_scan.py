@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabspark.llm.common import read_table
@@ -26,24 +26,13 @@ RULES = [
 SPAN = "struct<start:int,rule:int,end:int>"
 
 
-def _spans(text: Column, rule: int) -> Column:
-    """The rule's matches with their places: lengths of the texts between matches and of the matches add up."""
+def _matches(text: Column, rule: int) -> Column:
+    """The rule's matches: each one's length, that of the text since the match before it, and whether it counts."""
     _, pattern, accept = RULES[rule]
-    between = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        span = F.array(F.struct(begin.alias("start"), F.lit(rule).alias("rule"), end.alias("end")))
-        good = accept(pair["match"]) if accept else F.lit(True)
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], span)).otherwise(
-            state["found"]).alias("found"))
-
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches,
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, match: F.struct(
+        F.lit(rule).alias("rule"), F.length(gap).alias("gap"), F.length(match).alias("length"),
+        (accept(match) if accept else F.lit(True)).alias("good")))
 
 
 def blob_id(text: Column) -> Column:
@@ -54,14 +43,21 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rule_versi
     """New ledger rows (blob, rule_version, spans) for the contents of ``text`` that the ledger lacks.
 
     Null counts as the empty text. Blobs without findings are rows too, with
-    no spans, so that they aren't scanned again.
+    no spans, so that they aren't scanned again. Places are running sums of
+    lengths, so the time grows with a text's matches, not with their square.
     """
     blobs = versions.select(blob_id(F.col("text")).alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     if ledger is not None:
         blobs = blobs.join(ledger.where(F.col("rule_version") == rule_version).select("blob"), "blob", "left_anti")
     once = blobs.groupBy("blob").agg(F.first("text").alias("text"))
-    found = F.array_sort(F.concat(*[_spans(F.col("text"), i) for i in range(len(RULES))]))
-    return once.select("blob", F.lit(rule_version).alias("rule_version"), found.alias("spans"))
+    met = once.select("blob", F.posexplode_outer(F.concat(*[_matches(F.col("text"), i) for i in range(len(RULES))])).alias(
+        "at", "match")).select("blob", "at", "match.*")
+    so_far = Window.partitionBy("blob", "rule").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "rule", "end")
+    return met.withColumn("end", end).groupBy("blob").agg(
+        F.array_sort(F.collect_list(F.when(F.col("good"), span))).alias("spans")).select(
+        "blob", F.lit(rule_version).alias("rule_version"), "spans")
 
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame, rule_version: int = RULE_VERSION) -> DataFrame:

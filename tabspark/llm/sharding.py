@@ -23,9 +23,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     shard's rows from 0; columns of these names are replaced. Places are found
     from sizes alone: each partition's total gives the bytes before it, a
     running sum inside the partition gives the bytes before a row, and the
-    row's middle byte decides its shard. The rows then get their places by a
-    join. A null text counts as empty; repeated rows are placed each; an empty
-    table gives no rows.
+    row's middle byte decides its shard. Only sizes are shuffled for this. Rows
+    are numbered without gaps inside a partition, so the rows before each
+    partition (one number per partition, broadcast) and each shard's first row
+    place all rows where they lie. A null text counts as empty; repeated rows
+    are placed each; an empty table gives no rows.
     """
     docs = docs.drop("shard", "slot")
     stored = docs.select(F.struct("*").alias("doc"), row_bytes("text").alias("size"),
@@ -42,12 +44,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("row")
     middle = F.col("bytes_before") + F.sum("size").over(inside) - F.col("size") / 2
     placed = rows.join(starts, "part").select(
-        "row", F.least(F.floor(middle * shards / F.col("all_bytes")), F.lit(shards - 1)).cast("int").alias("shard"),
+        F.least(F.floor(middle * shards / F.col("all_bytes")), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("rows_before") + F.row_number().over(inside) - 1).alias("place"))
-    firsts = placed.groupBy("shard").agg(F.min("place").alias("first_place"))
-    places = placed.join(F.broadcast(firsts), "shard").select(
-        "row", "shard", (F.col("place") - F.col("first_place")).alias("slot"))
-    return stored.join(places, "row").select("doc.*", "shard", "slot")
+    firsts = sorted((first, shard) for shard, first in placed.groupBy("shard").agg(F.min("place")).collect()) or [(0, 0)]
+    cuts = F.array(*[F.struct(F.lit(first).cast("long").alias("first"), F.lit(shard).alias("shard")) for first, shard in firsts])
+    place = F.col("rows_before") + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    return stored.withColumn("part", F.shiftright("row", 33)).join(
+        F.broadcast(starts.select("part", "rows_before")), "part").select("doc", place.alias("place")).select(
+        "doc", "place", F.element_at(F.filter(cuts, lambda c: c["first"] <= F.col("place")), -1).alias("cut")).select(
+        "doc.*", "cut.shard", (F.col("place") - F.col("cut.first")).alias("slot"))
 
 
 def assign_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
