@@ -13,8 +13,10 @@ NEIGHBOURS = 10
 SCALE = 1024
 QUERY_BLOCK = 32_768
 CANDIDATE_BLOCK = 8_192
+BLOCK_NUMBERS = 1 << 21
 TILE_QUERIES = 1_024
-FOUND = "query_id long, vec_id long, score long"
+MERGED_LISTS = 16
+FOUND = "query_id long, vec_id long, score long, block long"
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -44,37 +46,50 @@ def tile_top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
 
+def _blocks(rows: DataFrame, most_rows: int) -> int:
+    """How many blocks the rows need for none to pass its bounds of rows and of numbers."""
+    n, numbers = rows.agg(F.count("*"), F.sum(F.size("vec"))).first()
+    return max(1, -(-n // most_rows), -(-(numbers or 0) // BLOCK_NUMBERS))
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank, vec_id and score of the k highest integer inner products, ties to the smaller vec_id.
 
     Both inputs hold ``vec_id`` and integer ``vec``. Rows are dealt into blocks
     of bounded size; each task multiplies one block of queries with one of
-    candidates and keeps k rows per query, and these short lists are merged.
+    candidates and keeps k rows per query. These short lists are merged in a
+    tree, ``MERGED_LISTS`` at a time, so no task meets a query's lists of all blocks.
     A query's own id is no candidate; vectors meet only at equal length; a
     repeated query id is asked once; repeated candidates count each.
     """
     queries = queries.groupBy("vec_id").agg(F.min("vec").alias("vec"))
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    blocks = max(1, -(-vectors.count() // CANDIDATE_BLOCK))
+    query_blocks, blocks = _blocks(queries, QUERY_BLOCK), _blocks(vectors, CANDIDATE_BLOCK)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return rows.select("vec_id", "vec", F.size("vec").alias("width"),
-                           F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_own)).alias(own),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other))
+        # A row's own block is fixed before it is copied, so all its copies agree on it.
+        placed = rows.select(F.col("vec_id").alias("id"), "vec", F.size("vec").alias("width"),
+                             F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_own)).alias(own))
+        return placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other))
 
     left = dealt(queries, "qb", query_blocks, "cb", blocks).groupBy("width", "qb", "cb")
     right = dealt(vectors, "cb", blocks, "qb", query_blocks).groupBy("width", "qb", "cb")
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        held = held.sort_values("vec_id")
-        return tile_top(asked["vec_id"].to_numpy(), np.stack(asked["vec"]), held["vec_id"].to_numpy(),
-                        np.stack(held["vec"]), k)
-
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return left.cogroup(right).applyInPandas(search, FOUND).withColumn("rank", F.row_number().over(best)).where(
-        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "block": []}, dtype="int64")
+        held = held.sort_values("id")
+        return tile_top(asked["id"].to_numpy(), np.stack(asked["vec"]), held["id"].to_numpy(),
+                        np.stack(held["vec"]), k).assign(block=held["cb"].iloc[0])
+
+    def merged(lists: DataFrame, *keys: str) -> DataFrame:
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id")
+        return lists.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    found = left.cogroup(right).applyInPandas(search, FOUND)
+    while blocks > MERGED_LISTS:
+        blocks = -(-blocks // MERGED_LISTS)
+        found = merged(found.withColumn("block", F.floor(F.col("block") / MERGED_LISTS)), "query_id", "block")
+    return merged(found, "query_id").select("query_id", "rank", "vec_id", "score")
 
 
 def top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
