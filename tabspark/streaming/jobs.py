@@ -1,8 +1,9 @@
 """Structured Streaming versions of the intake, scoring and monitoring jobs.
 
-Every stream reads Parquet files from a source folder (``pathGlobFilter``
-picks the table), processes each micro-batch in ``foreachBatch`` and writes the
-batch's output to ``<out>/<table>/batch=<id>``, overwriting that one folder.
+Every stream reads a table's Parquet files from a source folder, where the table
+is a file or a folder of part files (``<table>*.parquet``), processes each
+micro-batch in ``foreachBatch`` and writes the batch's output to
+``<out>/<table>/batch=<id>``, overwriting that one folder.
 A batch replayed after a failure therefore replaces its own earlier output and
 Spark's checkpoint records which files were consumed: across stops and
 restarts nothing is repeated or skipped.
@@ -22,10 +23,10 @@ from ..sources import intake
 
 def _source(spark: SparkSession, source_dir: str, table: str, schema: T.StructType,
             max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> None:

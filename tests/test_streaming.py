@@ -23,6 +23,14 @@ def _arrivals(df, n_files: int, order: str = "received_at") -> str:
     return src
 
 
+def _as_folder(df, table: str) -> str:
+    """The rows as one table that is a folder of part files, beside a table of another name."""
+    src = tempfile.mkdtemp(prefix="tables-")
+    df.repartition(3).write.parquet(f"{src}/{table}.parquet")
+    df.limit(1).write.parquet(f"{src}/other.parquet")
+    return src
+
+
 def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -58,3 +66,10 @@ def test_quality_stream_equals_daily_counts(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     sj.quality_stream(spark, f"{src}/*", f"{work}/out", f"{work}/ckpt", apps.schema, table="part", max_files=2)
     assert_same_rows(sj.daily_quality_table(spark, f"{work}/out"), duck(odd_dir), application_sql.QUALITY_BY_DAY_SQL)
+
+
+def test_intake_stream_reads_a_folder_of_part_files(spark, sf0001):
+    files = read_table(spark, sf0001, "intake_files")
+    work = tempfile.mkdtemp(prefix="stream-")
+    sj.intake_stream(spark, _as_folder(files, "intake_files"), f"{work}/out", f"{work}/ckpt")
+    _same(sj.read_output(spark, f"{work}/out", "raw"), intake.load_files(files)[0])
