@@ -73,3 +73,13 @@ def test_intake_stream_reads_a_folder_of_part_files(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-")
     sj.intake_stream(spark, _as_folder(files, "intake_files"), f"{work}/out", f"{work}/ckpt")
     _same(sj.read_output(spark, f"{work}/out", "raw"), intake.load_files(files)[0])
+
+
+def test_quality_stream_reads_a_folder_of_part_files(spark, odd_dir):
+    from tabspark.plans import application_sql
+    from tests.oracle import assert_same_rows, duck
+
+    apps = read_table(spark, odd_dir, "applications")
+    work = tempfile.mkdtemp(prefix="stream-")
+    sj.quality_stream(spark, _as_folder(apps, "applications"), f"{work}/out", f"{work}/ckpt", apps.schema)
+    assert_same_rows(sj.daily_quality_table(spark, f"{work}/out"), duck(odd_dir), application_sql.QUALITY_BY_DAY_SQL)
