@@ -83,3 +83,10 @@ def test_quality_stream_reads_a_folder_of_part_files(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     sj.quality_stream(spark, _as_folder(apps, "applications"), f"{work}/out", f"{work}/ckpt", apps.schema)
     assert_same_rows(sj.daily_quality_table(spark, f"{work}/out"), duck(odd_dir), application_sql.QUALITY_BY_DAY_SQL)
+
+
+def test_latest_metrics_stream_reads_a_folder_of_part_files(spark, sf0001):
+    metrics = read_table(spark, sf0001, "run_metrics")
+    work = tempfile.mkdtemp(prefix="stream-")
+    sj.latest_metrics_stream(spark, _as_folder(metrics, "run_metrics"), f"{work}/out", f"{work}/ckpt", metrics.schema)
+    _same(sj.latest_table(spark, f"{work}/out"), run_ops.latest_metrics(metrics))
