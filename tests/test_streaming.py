@@ -90,3 +90,14 @@ def test_latest_metrics_stream_reads_a_folder_of_part_files(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-")
     sj.latest_metrics_stream(spark, _as_folder(metrics, "run_metrics"), f"{work}/out", f"{work}/ckpt", metrics.schema)
     _same(sj.latest_table(spark, f"{work}/out"), run_ops.latest_metrics(metrics))
+
+
+def test_scoring_stream_reads_a_folder_of_part_files(spark, sf0001):
+    apps = read_table(spark, sf0001, "applications")
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def scorer(batch):
+        return batch.select("app_id", (F.col("age") / 100).alias("score"))
+
+    sj.scoring_stream(spark, _as_folder(apps, "applications"), f"{work}/out", f"{work}/ckpt", scorer, apps.schema)
+    _same(sj.read_output(spark, f"{work}/out", "scores"), scorer(apps))
