@@ -46,6 +46,14 @@ def test_best_split_equals_trying_all(seed=3):
         assert np.isclose(value(np.where(own == 0, missing_left, own <= last)), max(options))
 
 
+def test_levels_below_the_root_sum_only_lighter_children(monkeypatch):
+    rng, summed, node_sums = np.random.default_rng(4), [], boosting.node_sums
+    values, hashes = rng.normal(size=(2, 4000)), rng.integers(0, 1 << 60, 4000)
+    monkeypatch.setattr(boosting, "node_sums", lambda joint, node, *rest: summed.append(len(node)) or node_sums(joint, node, *rest))
+    boosting.fit_model(values, (values[0] > 1).astype(float), hashes, np.full(4000, -1), Fit(0, training.BoostSettings(1, max_depth=4)))
+    assert summed[0] == 4000 and len(summed) == 4 and max(summed[1:]) <= 2000
+
+
 def test_area_equals_all_pairs():
     rng = np.random.default_rng(1)
     labels, scores = rng.integers(0, 2, 60), rng.integers(0, 9, 60)
