@@ -46,6 +46,18 @@ def test_best_split_equals_trying_all(seed=3):
         assert np.isclose(value(np.where(own == 0, missing_left, own <= last)), max(options))
 
 
+def test_joint_sums_equal_sums_by_feature():
+    rng = np.random.default_rng(2)
+    sizes, node, weights = [3, 9, 4, 7], rng.integers(0, 4, 200), (rng.integers(-9, 9, 200), rng.integers(0, 9, 200))
+    bins = [rng.integers(0, size, 200) for size in sizes]
+    groups = boosting.joint_groups(sizes, 30)
+    assert groups == [[0, 2], [3], [1]]
+    joint = [(g, [sizes[f] for f in g], np.ravel_multi_index([bins[f] for f in g], [sizes[f] for f in g])) for g in groups]
+    sums = boosting.node_sums(joint, node, weights, 4, (4, 10))
+    for k, f, at, b in itertools.product(range(2), range(4), range(4), range(10)):
+        assert sums[k, f, at, b] == weights[k][(node == at) & (bins[f] == b)].sum()
+
+
 def test_levels_below_the_root_sum_only_lighter_children(monkeypatch):
     rng, summed, node_sums = np.random.default_rng(4), [], boosting.node_sums
     values, hashes = rng.normal(size=(2, 4000)), rng.integers(0, 1 << 60, 4000)
