@@ -59,6 +59,16 @@ def test_extreme_texts_are_encoded_alike(text):
         assert common.load_encoder(common.tokenizer_path(name)).encode(text, 7).tolist() == [*whole, 7]
 
 
+def test_plain_words_are_put_together_from_known_parts(monkeypatch):
+    encoder, sent = common.SpacelessTextEncoder(common.tokenizer_path(VOCABULARIES[1])), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    for text in ("Don't stop, at 12.", "(STOP) at don't  12,12"):
+        whole = plain_tokenizer(VOCABULARIES[1]).encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text, 7).tolist() == [*whole, 7]
+    assert sorted(sent) == sorted(["don", "'t", "stop", ",", "at", "1", "2", ".", "(", ")"])
+
+
 def test_special_tokens_in_texts_are_one_id():
     for name, end in zip(VOCABULARIES, (50256, 49407)):
         encoder = common.load_encoder(common.tokenizer_path(name))
