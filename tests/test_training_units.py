@@ -56,3 +56,33 @@ def test_stop_rule_ignores_losses_after_the_end():
     assert training.best_round_before_stop(losses, 100) == (10, True)
     assert training.best_round_before_stop(losses[:111], 100) == (10, True)
     assert training.best_round_before_stop(losses[:110], 100) == (10, False)
+
+
+def test_early_stopping_fits_few_rounds_twice_and_keeps_the_first_trees(spark, monkeypatch):
+    """Made-up rows: the label depends on both inputs and on noise, so the loss falls for a while."""
+    noise = F.pmod(F.xxhash64("id"), F.lit(100))
+    rows = spark.range(2000).select(
+        (F.col("id") % 40).cast("double").alias("a"), (F.col("id") % 23).cast("double").alias("b"),
+        ((F.col("id") % 40 + F.col("id") % 23 + noise / 10) > 35).cast("double").alias(training.LABEL),
+        (F.col("id") % 5 == 0).alias("held"))
+    prep = training.feature_pipeline(rows, ["a", "b"])
+    taught, held = (prep.transform(rows.where(F.col("held") == h)).cache() for h in (False, True))
+    fit, fitted = training.fit_boosted, []
+    monkeypatch.setattr(training, "fit_boosted", lambda data, s, n=None: fitted.append(n) or fit(data, s, n))
+    settings = training.BoostSettings(max_rounds=16, max_depth=2)
+    result = training.fit_early_stopping(taught, held, settings, patience=3)
+    assert fitted == [4, 16]
+    short = fit(taught, settings, result.best_round + 1)
+    assert result.model.getNumTrees == result.best_round + 1 == short.getNumTrees
+    first = training.first_rounds(result.model, 3)
+    for one, other in ((result.model, short), (first, fit(taught, settings, 3))):
+        assert one.featureImportances == other.featureImportances and one.treeWeights == other.treeWeights
+        scores = [[r["probability"] for r in m.transform(held).select("probability").collect()] for m in (one, other)]
+        assert scores[0] == scores[1]
+
+
+def test_a_falling_loss_leads_to_three_fits_at_most():
+    assert [training.next_budget([0.5] * n, n - 1, 100, 1000) for n in (101, 303)] == [303, 1000]
+    assert training.next_budget([0.5] * 101, 40, 100, 1000) == 151
+    assert training.next_budget([0.5] * 101, 80, 100, 1000) == 181
+    assert training.next_budget([0.5] * 808, 700, 100, 1000) == 1000
