@@ -7,6 +7,8 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
+from tabspark.operators import training
+from tabspark.plans import model_jobs
 from tabspark.plans import stages as st
 from tabspark.roles import SETTINGS
 from tabspark.sources.tables import read_table
@@ -92,3 +94,14 @@ def test_evaluation_uses_the_threshold_of_the_settings(spark, staged):
     summary = {r["threshold_kind"]: r["threshold"] for r in spark.read.json(f"{out}/test_metrics").collect()}
     assert summary["default"] == 0.2
     assert spark.read.parquet(f"{out}/classification_report").count() > 0
+
+
+def test_saving_and_loading_fits_one_model(spark, sf0001, monkeypatch):
+    settings = dataclasses.replace(SETTINGS, max_rounds=6, max_depth=2, patience=5)
+    fit, fitted = training.fit_boosted, []
+    monkeypatch.setattr(model_jobs, "SETTINGS", settings)
+    monkeypatch.setattr(training, "fit_boosted", lambda *rest: fitted.append(rest[2]) or fit(*rest))
+    scores = model_jobs.model_io_job(spark, sf0001)
+    assert scores.where("score_saved = score_loaded and score_saved between 0 and 1").count() == read_table(
+        spark, sf0001, "applications").count()
+    assert fitted == [6]
