@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import read_table
+from tabspark.llm.common import bound_batches, read_table
 from tabspark.llm.components import connected_components
 
 HASH_SEED = 42
@@ -96,6 +96,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     texts have fingerprint zero and link like any other; other columns are
     ignored.
     """
+    bound_batches(docs.sparkSession)
     prints = docs.select("doc_id", _row_content(docs).alias("content"),
                          fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     links = fingerprint_links(prints.select("fingerprint").distinct(), max_bits)

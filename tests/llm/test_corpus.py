@@ -285,3 +285,13 @@ def test_shared_passages_are_found_whole(spark, docs, nothing):
     assert decontamination.drop_contaminated(docs, items).count() == len(ROWS) - 2
     assert decontamination.contamination(nothing, items).count() == 0
     assert decontamination.drop_contaminated(docs, items.where("false")).count() == len(ROWS)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, docs):
+    near_duplicates.near_duplicate_groups(docs)
+    long = spark.range(2_000, numPartitions=1).selectExpr("repeat('word ', 2000) as text")
+
+    def sizes(batches):
+        yield from (batch[["text"]].assign(n=batch["text"].str.len().sum())[["n"]].head(1) for batch in batches)
+
+    assert max(r["n"] for r in long.mapInPandas(sizes, "n long").collect()) < 2 * common.BATCH_BYTES
