@@ -52,6 +52,19 @@ def test_encoding_by_words_equals_whole_texts(parts):
         assert encoder.encode(text, 7).tolist() == [*whole, 7]
 
 
+@given(st.text(st.sampled_from("aZ9's\u00c0\u00df\u00d0\u00d7\u00ff\u0130\u0301\u03a3\u2019\u2026\u2028\u00a0</w>|![ \n\x00\x7f"), max_size=40))
+@settings(max_examples=400, deadline=None)
+def test_parts_of_western_words_equal_whole_texts(text):
+    whole = plain_tokenizer("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert common.load_encoder(common.tokenizer_path("word_bpe_49k.json")).encode(text, 7).tolist() == [*whole, 7]
+
+
+def test_words_share_their_parts():
+    encoder = common.SpacelessTextEncoder(common.tokenizer_path("word_bpe_49k.json"))
+    encoder.encode("Été (été) ÉTÉ, été! \u4e00été", 7)
+    assert set(encoder.known) == {"été", "(", ")", ",", "!", "\u4e00été"}
+
+
 @pytest.mark.parametrize("text", ["x" + " " * 1_000_000 + "y", "ab1" * 50_000, "\x00\t\u3000 \U0001f600é"])
 def test_extreme_texts_are_encoded_alike(text):
     for name in VOCABULARIES:
