@@ -139,3 +139,9 @@ def test_each_switch_adds_its_step_and_rows(spark, sf0001, tmp_out):
         sections[search, cv] = {r["section"]: r["count"] for r in report.groupBy("section").count().collect()}
     plain = {"train": 5, "validation": 5}
     assert sections == {(False, False): plain, (True, False): plain | {"search": 1}, (False, True): plain | {"cross_validation": 2}}
+
+
+def test_every_group_of_models_has_a_task_of_its_own(spark):
+    copies = boosting.copy_per_task(spark.range(10), 12).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count_distinct("fit_group").alias("groups"), F.count("*").alias("n"))
+    assert sorted((r["groups"], r["n"]) for r in copies.collect()) == [(1, 10)] * 12
